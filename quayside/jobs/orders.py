@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.dates import month_of, year_of
 from quayside.operators import orders as ops
+from quayside.operators import sales_reports as sales
 from quayside.sources.tables import read_order_details, read_order_headers
 
 # The day whose load the daily job demonstrates: it loads the orders of 2024-02-29.
@@ -32,3 +33,71 @@ def order_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its totals and value label."""
     return ops.order_totals(*_tables(spark, data_dir))
+
+
+def _header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.header_lines(*_tables(spark, data_dir))
+
+
+def _product_lines(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return sales.product_lines(*_tables(spark, data_dir), *keys)
+
+
+def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_sales_trend(_header_lines(spark, data_dir))
+
+
+def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_profitability(_product_lines(spark, data_dir, "category", "subcategory"))
+
+
+def regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.regional_sales(_header_lines(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return sales.top_customers(_header_lines(spark, data_dir), k)
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.segment_summary(_header_lines(spark, data_dir))
+
+
+def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_sales_summary(_header_lines(spark, data_dir))
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_order_summary(_header_lines(spark, data_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_monthly_revenue(_product_lines(spark, data_dir, "category"))
+
+
+def subcategory_rank_in_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return sales.subcategory_rank_in_category(_product_lines(spark, data_dir, "category", "subcategory"), k)
+
+
+def top_cities_per_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return sales.top_cities_per_state(_header_lines(spark, data_dir), k)
+
+
+def state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.state_category_cube(_product_lines(spark, data_dir, "category"))
+
+
+def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.weekday_sales_profile(_header_lines(spark, data_dir))
+
+
+def running_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.running_revenue_by_day(_header_lines(spark, data_dir))
+
+
+def customer_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_monthly_cohorts(_header_lines(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_rfm_scores(_header_lines(spark, data_dir))

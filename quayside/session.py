@@ -50,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+
+    Used for intermediates that several branches of a plan read: it cuts the
+    lineage, so a lost executor does not recompute the upstream joins, and the
+    branches read the saved rows instead of re-running them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
