@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.dates import month_of, year_of
+from quayside.operators import baskets as bk
+from quayside.operators import messages as msg
+from quayside.operators import order_quality as oq
 from quayside.operators import orders as ops
 from quayside.operators import sales_reports as sales
 from quayside.sources.tables import read_order_details, read_order_headers
@@ -101,3 +104,39 @@ def customer_monthly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_rfm_scores(_header_lines(spark, data_dir))
+
+
+def orders_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oq.orders_without_details(*_tables(spark, data_dir))
+
+
+def orphan_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oq.orphan_order_details(*_tables(spark, data_dir))
+
+
+def duplicate_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oq.duplicate_order_headers(read_order_headers(spark, data_dir))
+
+
+def loss_making_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oq.loss_making_orders(*_tables(spark, data_dir))
+
+
+def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oq.order_value_quantiles_approx(order_totals(spark, data_dir))
+
+
+def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return oq.monthly_customers_approx(_header_lines(spark, data_dir))
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg.customer_name_variants(read_order_headers(spark, data_dir))
+
+
+def subcategory_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.subcategory_pair_affinity(bk.basket_items(*_tables(spark, data_dir)))
+
+
+def frequent_subcategory_sets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    return bk.frequent_subcategory_sets(bk.basket_items(*_tables(spark, data_dir)), min_support)
