@@ -16,7 +16,7 @@ from quayside.functions.payload import utc_hour_start
 from quayside.operators.sequences import fill_forward, trailing_window_mean, with_previous
 
 
-def _stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
+def reading_stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
     return [
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature").alias(f"{prefix_t}_min"),
@@ -37,13 +37,13 @@ def device_latest_reading(readings: DataFrame) -> DataFrame:
 def device_time_buckets(readings: DataFrame, size_seconds: int = 3600) -> DataFrame:
     """Count and min/mean/max of both measures per device and half-open time bucket."""
     bucket = utc_hour_start(F.col("timestamp"), size_seconds).alias("bucket_start")
-    return readings.groupBy("device_id", bucket).agg(*_stats())
+    return readings.groupBy("device_id", bucket).agg(*reading_stats())
 
 
 def device_sliding_buckets(readings: DataFrame, size_seconds: int = 3600, slide_seconds: int = 900) -> DataFrame:
     """Statistics per device over overlapping windows of ``size_seconds`` every ``slide_seconds``."""
     window = F.window("timestamp", f"{size_seconds} seconds", f"{slide_seconds} seconds")
-    grouped = readings.groupBy("device_id", window.alias("w")).agg(*_stats())
+    grouped = readings.groupBy("device_id", window.alias("w")).agg(*reading_stats())
     return grouped.select("device_id", F.col("w.start").alias("window_start"), *[c for c in grouped.columns if c not in ("device_id", "w")])
 
 

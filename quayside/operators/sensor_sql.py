@@ -245,3 +245,32 @@ judged AS (
   FROM kinds
 )
 SELECT * FROM judged WHERE reason IS NOT NULL"""
+
+
+def archive_days_sql(first_day: str, last_day: str) -> str:
+    """Typed rows whose UTC day lies in ``first_day`` to ``last_day``."""
+    return f"""
+WITH {SENSOR_ROWS_CTES}
+SELECT {_ROW_COLUMNS} FROM sensor_rows
+WHERE make_date(year, month, day) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"""
+
+
+SENSOR_TABLE_UPSERT_SQL = f"""
+WITH {SENSOR_ROWS_CTES}
+SELECT {_ROW_COLUMNS}, "partition", "offset" FROM sensor_rows"""
+
+TEMPERATURE_ALERTS_SQL = f"""
+WITH {SENSOR_ROWS_CTES}
+SELECT device_id, "timestamp", temperature, humidity,
+       CASE WHEN temperature > 35.0 THEN 'high' ELSE 'low' END AS alert
+FROM readings WHERE temperature > 35.0 OR temperature < 10.0"""
+
+STREAM_READING_DEDUP_SQL = f"""
+WITH {SENSOR_ROWS_CTES}
+SELECT DISTINCT v AS value, {_ROW_COLUMNS}
+FROM sensor_rows WHERE value IS NOT NULL AND octet_length(value) > 0"""
+
+STREAM_DEVICE_COUNTS_SQL = f"""
+WITH {SENSOR_ROWS_CTES}
+SELECT device_id, count(*) AS readings, max("timestamp") AS last_timestamp, avg(temperature) AS temp_avg
+FROM readings GROUP BY device_id"""
