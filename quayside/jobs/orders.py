@@ -8,6 +8,7 @@ from quayside.functions.dates import month_of, year_of
 from quayside.operators import baskets as bk
 from quayside.operators import messages as msg
 from quayside.operators import order_quality as oq
+from quayside.operators import models
 from quayside.operators import orders as ops
 from quayside.operators import sales_reports as sales
 from quayside.sources.tables import read_order_details, read_order_headers
@@ -140,3 +141,11 @@ def subcategory_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_subcategory_sets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     return bk.frequent_subcategory_sets(bk.basket_items(*_tables(spark, data_dir)), min_support)
+
+
+def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_value_clusters(_header_lines(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(_header_lines(spark, data_dir))

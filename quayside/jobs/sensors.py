@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import device_reports as dev
 from quayside.operators import messages as msg
+from quayside.operators import models
 from quayside.operators import readings as rd
 from quayside.sources.tables import read_sensor_messages, read_topic_messages
 
@@ -102,3 +103,15 @@ def reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.device_id_variants(sensor_rows(spark, data_dir))
+
+
+def device_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.device_anomaly_model(readings(spark, data_dir))
+
+
+def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.device_behaviour_clusters(readings(spark, data_dir))
+
+
+def device_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.device_temperature_forecast(readings(spark, data_dir))
