@@ -6,7 +6,7 @@ table of messages and a live stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from quayside.schemas import SENSOR_PAYLOAD
 
@@ -19,6 +19,8 @@ SECONDS_PER_DAY = 86400
 # Raw token text of the members whose JSON type matters. A JSON string such as
 # "NaN" and the bare literal NaN both parse to a NaN double; only the raw text tells
 # them apart (the bare literal renders quoted, the string's content does not).
+CHECKED_PAYLOAD = T.StructType([*SENSOR_PAYLOAD.fields, T.StructField("_corrupt", T.StringType())])
+
 _MEASURE_TEXT = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("temperature", T.StringType()),
@@ -37,24 +39,32 @@ def parse_payload(text: Column) -> Column:
 
     A body that is not a JSON object gives all fields NULL; a member that is absent,
     null or of the wrong type gives NULL for itself only; extra members are ignored.
-    A numeric ``device_id`` keeps its text (``7`` gives ``'7'``).
+    A numeric ``device_id`` keeps its text (``7`` gives ``'7'``). ``_corrupt`` holds
+    the text when the body is not an object or a member failed to convert.
     """
-    return F.from_json(text, SENSOR_PAYLOAD)
+    return F.from_json(text, CHECKED_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt"})
 
 
-def _is_number(parsed: Column, raw: Column) -> Column:
-    non_finite = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-    return parsed.isNotNull() & (~non_finite | raw.startswith('"'))
+def measure_text(text: Column) -> Column:
+    """Raw token text of ``timestamp``, ``temperature`` and ``humidity``."""
+    return F.from_json(text, _MEASURE_TEXT)
 
 
-def numeric_member(parsed: Column, raw: Column) -> Column:
-    """``parsed`` when the member was a JSON number, else NULL."""
-    return F.when(_is_number(parsed, raw), parsed)
+def non_finite(v: Column) -> Column:
+    return F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
 
 
-def measure_text(text: Column) -> Column:
-    """Raw token text of ``timestamp``, ``temperature`` and ``humidity``."""
-    return F.from_json(text, _MEASURE_TEXT)
+def string_posing_as_number(parsed: Column, text: Column, name: str) -> Column:
+    """True when member ``name`` parsed to NaN or infinity from a JSON string.
+
+    The raw text is parsed only for such non-finite values, which are rare.
+    """
+    return F.when(non_finite(parsed), ~measure_text(text)[name].startswith('"')).otherwise(F.lit(False))
+
+
+def numeric_member(parsed: Column, text: Column, name: str) -> Column:
+    """``parsed`` when the member was a JSON number (the bare literal NaN included), else NULL."""
+    return F.when(~string_posing_as_number(parsed, text, name), parsed)
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -83,24 +93,38 @@ def utc_hour_start(ts: Column, seconds: int = 3600) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(seconds)) * F.lit(seconds))
 
 
-def readings_from_messages(value: Column | str = "value") -> list[Column]:
-    """The seven typed reading columns for a message ``value`` column.
+PAYLOAD_COLUMN = "_payload"
+
+
+def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the parsed body as one struct column.
+
+    Parsing is the costly step; staging it as its own column lets Spark evaluate
+    it once per message however many derived columns read it.
+    """
+    return df.withColumn(PAYLOAD_COLUMN, parse_payload(decode_value(value)))
+
+
+def typed_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The seven typed reading columns for each message of ``df``, plus ``keep`` columns.
 
     ``timestamp`` must be a JSON number; ``temperature`` and ``humidity`` are kept
     only when numeric (the bare literal NaN counts as a number, the string "NaN"
     does not).
     """
+    p = F.col(PAYLOAD_COLUMN)
     text = decode_value(value)
-    p = parse_payload(text)
-    raw = measure_text(text)
-    ts = epoch_to_timestamp(p["timestamp"])
-    return [
+    staged = df if PAYLOAD_COLUMN in df.columns else with_payload(df, value)
+    timed = staged.withColumn("_ts", epoch_to_timestamp(p["timestamp"]))
+    ts = F.col("_ts")
+    return timed.select(
         p["device_id"].alias("device_id"),
         ts.alias("timestamp"),
-        numeric_member(p["temperature"], raw["temperature"]).alias("temperature"),
-        numeric_member(p["humidity"], raw["humidity"]).alias("humidity"),
+        numeric_member(p["temperature"], text, "temperature").alias("temperature"),
+        numeric_member(p["humidity"], text, "humidity").alias("humidity"),
         *utc_date_parts(ts),
-    ]
+        *keep,
+    )
 
 
 def encode_reading(device_id: Column, ts: Column, temperature: Column, humidity: Column) -> Column:

@@ -202,14 +202,14 @@ def device_temp_humidity_correlation(readings: DataFrame) -> DataFrame:
     pairs = readings.where(F.col("temperature").isNotNull() & F.col("humidity").isNotNull())
     per_device = pairs.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("temperature", "humidity").alias("_r"),
+        F.covar_pop("temperature", "humidity").alias("_c"),
         F.var_pop("temperature").alias("_vt"),
         F.var_pop("humidity").alias("_vh"),
     )
-    constant = (F.col("_vt") == 0) | (F.col("_vh") == 0)
-    return per_device.where(F.col("pairs") >= 2).select(
-        "device_id", "pairs", F.when(~constant, F.col("_r")).alias("correlation")
-    )
+    # Divide only when both variances are positive (built-in corr raises under ANSI otherwise).
+    varying = (F.col("_vt") > 0) & (F.col("_vh") > 0)
+    correlation = F.when(varying, F.col("_c") / F.sqrt(F.col("_vt") * F.col("_vh")))
+    return per_device.where(F.col("pairs") >= 2).select("device_id", "pairs", correlation.alias("correlation"))
 
 
 def reading_outliers(readings: DataFrame, z: float = 3.0) -> DataFrame:

@@ -6,58 +6,58 @@ timestamp, timestampType``) rather than typed readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from quayside.functions.payload import (
+    PAYLOAD_COLUMN,
     decode_value,
     epoch_to_timestamp,
-    measure_text,
-    numeric_member,
-    readings_from_messages,
+    string_posing_as_number,
+    typed_readings,
+    with_payload,
 )
 from quayside.functions.text import folded_identifier, folded_name
-from quayside.schemas import SENSOR_PAYLOAD
+from quayside.schemas import READING_COLUMNS
 
 EMPTY, MALFORMED, MISSING_DEVICE, BAD_TIMESTAMP = "empty", "malformed", "missing_device", "bad_timestamp"
 
-_CHECKED = T.StructType([*SENSOR_PAYLOAD.fields, T.StructField("_corrupt", T.StringType())])
-_DEVICE_TEXT = T.StructType([T.StructField("device_id", T.StringType())])
 
 
 def _device_kind_is(text: Column, kind: str) -> Column:
     return F.from_json(text, f"device_id {kind}")["device_id"].isNotNull()
 
 
-def rejection_reason(value: Column) -> Column:
-    """Why a message cannot become a reading, or NULL when it can; the first reason applies.
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Messages with ``reason``: why each cannot become a reading, or NULL when it can.
 
-    ``empty``: no bytes. ``malformed``: not a JSON object, ``device_id`` neither text
-    nor number, or a measure or timestamp present as a non-number. ``missing_device``:
-    ``device_id`` absent or null. ``bad_timestamp``: absent, null, NaN or outside
-    years 1 to 9999.
+    The first reason applies. ``empty``: no bytes. ``malformed``: not a JSON object,
+    ``device_id`` neither text nor number, or a timestamp or measure present as a
+    non-number. ``missing_device``: ``device_id`` absent or null. ``bad_timestamp``:
+    absent, null, NaN or outside years 1 to 9999. The body is parsed once; the
+    parse marks bodies that are not objects and members that failed to convert.
     """
+    staged = with_payload(messages)
+    p, value = F.col(PAYLOAD_COLUMN), F.col("value")
     text = decode_value(value)
-    p = F.from_json(text, _CHECKED, {"columnNameOfCorruptRecord": "_corrupt"})
-    raw = measure_text(text)
-    device_raw = F.from_json(text, _DEVICE_TEXT)["device_id"]
-    not_object = p["_corrupt"].isNotNull() & device_raw.isNull() & raw["timestamp"].isNull() & raw[
-        "temperature"
-    ].isNull() & raw["humidity"].isNull()
-    maybe_structured = device_raw.isin("true", "false") | device_raw.startswith("{") | device_raw.startswith("[")
-    device_bad = maybe_structured & (
-        _device_kind_is(text, "boolean") | _device_kind_is(text, "map<string,string>") | _device_kind_is(text, "array<string>")
+    device = p["device_id"]
+    maybe_structured = device.isin("true", "false") | device.startswith("{") | device.startswith("[")
+    device_bad = F.when(
+        maybe_structured,
+        _device_kind_is(text, "boolean") | _device_kind_is(text, "map<string,string>") | _device_kind_is(text, "array<string>"),
+    ).otherwise(F.lit(False))
+    string_measure = (
+        string_posing_as_number(p["timestamp"], text, "timestamp")
+        | string_posing_as_number(p["temperature"], text, "temperature")
+        | string_posing_as_number(p["humidity"], text, "humidity")
     )
-
-    def non_number(name: str) -> Column:
-        return raw[name].isNotNull() & numeric_member(p[name], raw[name]).isNull()
-
-    malformed = not_object | device_bad | non_number("timestamp") | non_number("temperature") | non_number("humidity")
-    return (
+    malformed = p["_corrupt"].isNotNull() | device_bad | string_measure
+    reason = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit(EMPTY))
         .when(malformed, F.lit(MALFORMED))
-        .when(p["device_id"].isNull(), F.lit(MISSING_DEVICE))
+        .when(device.isNull(), F.lit(MISSING_DEVICE))
         .when(epoch_to_timestamp(p["timestamp"]).isNull(), F.lit(BAD_TIMESTAMP))
     )
+    return staged.withColumn("reason", reason)
 
 
 def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,26 +65,19 @@ def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The two outputs partition the input: every message is in exactly one of them.
     """
-    judged = messages.select("*", rejection_reason(F.col("value")).alias("reason"))
-    accepted = judged.where(F.col("reason").isNull()).select(*readings_from_messages("value"))
+    judged = judge_messages(messages)
+    accepted = typed_readings(judged.where(F.col("reason").isNull()))
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "partition", "offset", decode_value("value").alias("value"), "reason"
     )
     return accepted, rejected
 
 
-def _json_seconds(value: Column) -> Column:
-    return F.from_json(decode_value(value), SENSOR_PAYLOAD)["timestamp"]
-
-
 def _with_lag(messages: DataFrame) -> DataFrame:
     """Reading messages with broker lag in seconds (broker time minus the JSON timestamp)."""
-    typed = messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        *readings_from_messages("value"),
-        _json_seconds(F.col("value")).alias("_event_s"),
+    staged = with_payload(messages).withColumn("_event_s", F.col(PAYLOAD_COLUMN)["timestamp"])
+    typed = typed_readings(
+        staged.withColumnRenamed("timestamp", "broker_time"), keep=("partition", "offset", "broker_time", "_event_s")
     )
     typed = typed.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
     broker_s = F.unix_micros("broker_time") / F.lit(1_000_000.0)
@@ -148,9 +141,9 @@ def reading_dedup(messages: DataFrame) -> DataFrame:
     Bodies are parsed after deduplication, once each.
     """
     per_body = _non_empty(messages).groupBy("value").agg(F.min("timestamp").alias("first_broker_time"))
-    return per_body.select(
-        decode_value("value").alias("value"), *readings_from_messages("value"), "first_broker_time"
-    )
+    with_text = per_body.withColumn("value_text", decode_value("value"))
+    typed = typed_readings(with_text, keep=("value_text", "first_broker_time"))
+    return typed.select(F.col("value_text").alias("value"), *READING_COLUMNS, "first_broker_time")
 
 
 def _variants(values: DataFrame, raw: str, fold, count_name: str) -> DataFrame:

@@ -126,8 +126,12 @@ def daily_order_fact(
 
     A day without orders gives an empty table with the fact schema.
     """
-    day = F.date_sub(F.lit(run_date).cast("date"), 1)
-    return fact_lines(headers.where(parse_order_date("orderdate") == day), details, threshold)
+    day = dt.date.fromisoformat(str(run_date)) - dt.timedelta(days=1)
+    # Every valid date text contains the ISO day, so this cheap text test is a
+    # superset of the real condition that the Parquet scan can apply.
+    prefilter = F.col("orderdate").contains(day.isoformat())
+    same_day = parse_order_date("orderdate") == F.lit(day)
+    return fact_lines(headers.where(prefilter & same_day), details, threshold)
 
 
 def order_totals(headers: DataFrame, details: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:

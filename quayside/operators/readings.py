@@ -1,4 +1,4 @@
-"""Typed sensor readings from raw messages, and message-level checks.
+"""Typed sensor readings from raw messages.
 
 The transform is stateless and works unchanged on a batch table of messages or a
 stream. A reading is a row with non-NULL ``device_id`` and ``timestamp``.
@@ -8,17 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.functions.payload import decode_value, readings_from_messages
-from quayside.schemas import READING_COLUMNS
+from quayside.functions.payload import typed_readings
 
 
 def sensor_rows(messages: DataFrame, *keep: str) -> DataFrame:
     """One typed row per message (repeated, late and defective messages included).
 
-    ``keep`` names message columns to carry along (for example ``partition``,
-    ``offset``, ``timestamp`` renamed by the caller).
+    ``keep`` names message columns to carry along, such as ``partition`` and ``offset``.
     """
-    return messages.select(*readings_from_messages("value"), *keep)
+    return typed_readings(messages, "value", keep)
 
 
 def readings(rows: DataFrame) -> DataFrame:
@@ -29,21 +27,3 @@ def readings(rows: DataFrame) -> DataFrame:
 def sensor_readings(messages: DataFrame) -> DataFrame:
     """Readings of a message table, repeats included."""
     return readings(sensor_rows(messages))
-
-
-def message_rows_with_position(messages: DataFrame) -> DataFrame:
-    """Typed rows plus the message position and broker time."""
-    return messages.select(
-        *readings_from_messages("value"),
-        F.col("partition"),
-        F.col("offset"),
-        F.col("timestamp").alias("broker_time"),
-        F.col("value"),
-    )
-
-
-def value_text(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("value_text", decode_value("value"))
-
-
-__all__ = ["READING_COLUMNS", "sensor_rows", "readings", "sensor_readings", "message_rows_with_position"]
