@@ -99,10 +99,13 @@ PAYLOAD_COLUMN = "_payload"
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed body as one struct column.
 
-    Parsing is the costly step; staging it as its own column lets Spark evaluate
-    it once per message however many derived columns read it.
+    Parsing is the costly step, so it is staged as the output of a one-row
+    generator: Spark evaluates it once per message however many derived columns
+    read it, and does not push later filters (on device, timestamp or rejection
+    reason) below it, which would copy the parse into each filter condition.
     """
-    return df.withColumn(PAYLOAD_COLUMN, parse_payload(decode_value(value)))
+    parsed = F.struct(parse_payload(decode_value(value)).alias(PAYLOAD_COLUMN))
+    return df.select("*", F.inline(F.array(parsed)))
 
 
 def typed_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,12 +13,18 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
 from quayside.functions.payload import utc_hour_start
+from quayside.session import materialize
 
 HOURS = list(range(24))
 
 
 def _kmeans(features: DataFrame, inputs: list[str], k: int, seed: int) -> DataFrame:
-    """Standardize ``inputs`` and assign each row a k-means cluster (column ``cluster``)."""
+    """Standardize ``inputs`` and assign each row a k-means cluster (column ``cluster``).
+
+    The feature table is saved once first: scaling, k-means initialisation and
+    every k-means iteration read it again.
+    """
+    features = materialize(features)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="_raw", handleInvalid="keep"),
@@ -171,6 +177,7 @@ def score_readings(readings: DataFrame, baselines: DataFrame, threshold: float =
 
 def device_anomaly_model(readings: DataFrame, score_days: int = 7, threshold: float = 4.0) -> DataFrame:
     """Fit baselines on all but the last ``score_days`` days and score the readings of those days."""
+    readings = materialize(readings)
     cutoff = readings.agg(
         F.timestamp_seconds(F.unix_seconds(F.max("timestamp")) - score_days * 86400).alias("_c")
     ).scalar()
