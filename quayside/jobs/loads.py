@@ -125,3 +125,12 @@ def sensor_archive_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+def sensor_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the day-partitioned archive from the whole topic in one batch job; return it."""
+    base = run_dir(spark, "sensor_archive_backfill")
+    table = f"{_database()}.sensor_archive"
+    path = os.path.join(base, "archive")
+    archive.backfill_archive(read_topic_messages(spark, data_dir), table, path)
+    return table_rows(spark, table, SENSOR_READINGS)
