@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quayside.functions.payload import utc_hour_start
-from quayside.operators.sequences import fill_forward, trailing_window_mean, with_previous
+from quayside.operators.sequences import CHUNK, chunked, fill_forward, trailing_window_mean, with_previous
 
 
 def reading_stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
@@ -56,8 +56,14 @@ def device_moving_average(readings: DataFrame, seconds: int = 3600) -> DataFrame
 
 
 def _distinct_times(readings: DataFrame) -> DataFrame:
-    """One row per device and distinct timestamp, with the number of readings there."""
-    return readings.groupBy("device_id", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    """One row per device and distinct timestamp, with the number of readings there.
+
+    Rows are partitioned by (device, day) first, so counting per timestamp and the
+    ordered scans that follow need no further shuffle of the readings.
+    """
+    return chunked(readings, "device_id", "timestamp").groupBy("device_id", CHUNK, "timestamp").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def _gap_seconds() -> Column:
@@ -99,7 +105,7 @@ def stuck_sensor_runs(readings: DataFrame, min_duration_s: int = 3600) -> DataFr
     A timestamp is uniform when all its readings carry the same non-NULL pair; a
     run is a maximal stretch of neighbouring uniform timestamps with one pair.
     """
-    per_time = readings.groupBy("device_id", "timestamp").agg(
+    per_time = chunked(readings, "device_id", "timestamp").groupBy("device_id", CHUNK, "timestamp").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("temperature").alias("_nt"),
         F.count("humidity").alias("_nh"),
@@ -112,7 +118,7 @@ def stuck_sensor_runs(readings: DataFrame, min_duration_s: int = 3600) -> DataFr
         F.col("_h0") == F.col("_h1")
     )
     pair = F.when(uniform, F.struct(F.col("_t0").alias("temperature"), F.col("_h0").alias("humidity")))
-    times = per_time.select("device_id", "timestamp", "n", pair.alias("pair"))
+    times = per_time.select("device_id", CHUNK, "timestamp", "n", pair.alias("pair"))
     times = with_previous(times, "device_id", "timestamp", ["pair"])
     starts = times.withColumn(
         "_start",
