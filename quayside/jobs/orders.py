@@ -11,6 +11,7 @@ from quayside.operators import order_quality as oq
 from quayside.operators import models
 from quayside.operators import orders as ops
 from quayside.operators import sales_reports as sales
+from quayside.session import materialize
 from quayside.sources.tables import read_order_details, read_order_headers
 
 # The day whose load the daily job demonstrates: it loads the orders of 2024-02-29.
@@ -136,11 +137,11 @@ def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subcategory_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bk.subcategory_pair_affinity(bk.basket_items(*_tables(spark, data_dir)))
+    return bk.subcategory_pair_affinity(materialize(bk.basket_items(*_tables(spark, data_dir))))
 
 
 def frequent_subcategory_sets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
-    return bk.frequent_subcategory_sets(bk.basket_items(*_tables(spark, data_dir)), min_support)
+    return bk.frequent_subcategory_sets(materialize(bk.basket_items(*_tables(spark, data_dir))), min_support)
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,38 +75,36 @@ def daily_revenue_forecast(
 
     Model: a linear trend fitted by least squares over the last ``history_days``
     days, multiplied by a day-of-week factor (mean ratio of actual to trend on that
-    weekday over the same days).
+    weekday over the same days). The daily series (one row per day) is saved once;
+    the fit is one aggregate row.
     """
-    series = daily_revenue_series(header_lines)
-    last = series.agg(F.max("orderdate").alias("_l")).scalar()
-    recent = (
-        series.withColumn("_last", last)
-        .withColumn("t", F.datediff("orderdate", "_last").cast("double"))
-        .where(F.col("t") > -history_days)
+    series = materialize(daily_revenue_series(header_lines))
+    last_day = series.agg(F.max("orderdate").alias("_l")).first()["_l"]
+    recent = series.withColumn("t", F.datediff("orderdate", F.lit(last_day)).cast("double")).where(
+        F.col("t") > -history_days
     )
     fit = recent.agg(
-        F.covar_pop("t", "revenue").alias("_cov"),
-        F.var_pop("t").alias("_var"),
-        F.avg("t").alias("_mt"),
-        F.avg("revenue").alias("_my"),
-    )
-    slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
-    params = fit.select(slope.alias("slope"), (F.col("_my") - slope * F.col("_mt")).alias("intercept"))
-    slope_s, intercept_s = params.select("slope").scalar(), params.select("intercept").scalar()
-    trend = F.col("_intercept") + F.col("_slope") * F.col("t")
-    with_trend = recent.withColumn("_slope", slope_s).withColumn("_intercept", intercept_s).withColumn("trend", trend)
-    factors = with_trend.where(F.col("trend") > 0).groupBy(F.weekday("orderdate").alias("_wd")).agg(
-        F.avg(F.col("revenue") / F.col("trend")).alias("weekday_factor")
+        F.covar_pop("t", "revenue").alias("cov"),
+        F.var_pop("t").alias("var"),
+        F.avg("t").alias("mt"),
+        F.avg("revenue").alias("my"),
+    ).first()
+    slope = fit["cov"] / fit["var"] if fit["var"] else 0.0
+    intercept = fit["my"] - slope * fit["mt"]
+    trend = F.lit(intercept) + F.lit(slope) * F.col("t")
+    factors = (
+        recent.withColumn("trend", trend)
+        .where(F.col("trend") > 0)
+        .groupBy(F.weekday("orderdate").alias("_wd"))
+        .agg(F.avg(F.col("revenue") / F.col("trend")).alias("weekday_factor"))
     )
     future = (
-        series.agg(F.max("orderdate").alias("_l"))
-        .select(F.explode(F.sequence(F.date_add("_l", 1), F.date_add("_l", horizon_days))).alias("orderdate"), "_l")
-        .withColumn("t", F.datediff("orderdate", "_l").cast("double"))
-        .withColumn("_slope", slope_s)
-        .withColumn("_intercept", intercept_s)
+        series.sparkSession.range(1, horizon_days + 1)
+        .select(F.date_add(F.lit(last_day), F.col("id").cast("int")).alias("orderdate"), F.col("id").cast("double").alias("t"))
         .withColumn("trend", F.greatest(trend, F.lit(0.0)))
         .withColumn("_wd", F.weekday("orderdate"))
     )
+    # Seven weekday rows at most.
     forecast = future.join(F.broadcast(factors), "_wd", "left").withColumn(
         "weekday_factor", F.coalesce("weekday_factor", F.lit(1.0))
     )
@@ -227,7 +225,8 @@ def device_temperature_forecast(readings: DataFrame, horizon_hours: int = 24, hi
     ``history_days`` days (the daily cycle), shifted by how far its last 24 hours
     ran above or below that cycle (the current level).
     """
-    hourly = device_hourly_temperature(readings)
+    # Device-hour means are read by five branches below: save them once.
+    hourly = materialize(device_hourly_temperature(readings))
     last = hourly.groupBy("device_id").agg(F.max("hour_start").alias("_last"))
     recent = hourly.join(last, "device_id").withColumn(
         "_age_h", ((F.unix_seconds("_last") - F.unix_seconds("hour_start")) / 3600).cast("int")
