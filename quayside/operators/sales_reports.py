@@ -217,17 +217,21 @@ def running_revenue_by_day(header_lines: DataFrame) -> DataFrame:
 
 
 def customer_monthly_cohorts(header_lines: DataFrame) -> DataFrame:
-    """Customers of each first-order month who order again ``months_since`` months later."""
+    """Customers of each first-order month who order again ``months_since`` months later.
+
+    One pass: distinct (customer, month) rows - at most one per calendar month per
+    customer, so even the busiest customer is a short group - get their cohort
+    month from a window over the customer, then are counted per cohort and offset.
+    """
     named = header_lines.where(F.col("customername").isNotNull())
     month_index = F.year("orderdate") * 12 + F.month("orderdate") - 1
     active = named.select("customername", month_index.alias("_m")).distinct()
-    cohort = active.groupBy("customername").agg(F.min("_m").alias("_c"))
-    counts = (
-        active.join(cohort, "customername")
-        .groupBy("_c", (F.col("_m") - F.col("_c")).cast("int").alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("customers"))
+    with_cohort = active.withColumn("_c", F.min("_m").over(Window.partitionBy("customername")))
+    counts = with_cohort.groupBy("_c", (F.col("_m") - F.col("_c")).cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers")
     )
-    sizes = cohort.groupBy("_c").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # Every cohort member is active in its first month, so month 0 holds the cohort size.
+    sizes = counts.where(F.col("months_since") == 0).select("_c", F.col("customers").alias("cohort_size"))
     return counts.join(sizes, "_c").select(
         F.floor(F.col("_c") / 12).cast("bigint").alias("cohort_year"),
         (F.col("_c") % 12 + 1).cast("bigint").alias("cohort_month"),
