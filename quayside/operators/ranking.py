@@ -42,3 +42,35 @@ def count_strictly_below(df: DataFrame, value: str, out: str, buckets: int = 64)
 def negate(c: Column) -> Column:
     """Reverse an order, so that "strictly below" reads "strictly above"."""
     return -c
+
+
+def count_strictly_below_each(
+    df: DataFrame, key: str, measures: dict[str, Column], buckets: int = 64
+) -> DataFrame:
+    """``df`` plus one column per measure: how many rows have a strictly smaller value.
+
+    All measures are ranked in one pass over (measure, value) rows. ``key`` must be
+    unique per row. Values are compared as ``decimal(38,6)``, exact for integer and
+    decimal measures with up to six fractional digits.
+    """
+    names = list(measures)
+    pairs = F.array(*[F.struct(F.lit(n).alias("m"), c.cast("decimal(38,6)").alias("v")) for n, c in measures.items()])
+    long = df.select(key, F.inline(pairs)).where(F.col("v").isNotNull())
+    vals = long.groupBy("m", "v").agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / buckets for i in range(1, buckets)]
+    # One row per measure: bounded by the number of measures.
+    bounds = vals.groupBy("m").agg(F.percentile_approx("v", probs, 10000).alias("_bounds"))
+    bucketed = vals.join(F.broadcast(bounds), "m").withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col("v")))
+    ).drop("_bounds")
+    before_in_bucket = Window.partitionBy("m", "_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_before", F.coalesce(F.sum("_n").over(before_in_bucket), F.lit(0)))
+    per_bucket = bucketed.groupBy("m", "_bucket").agg(F.sum("_n").alias("_rows"))
+    earlier = Window.partitionBy("m").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("m", "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    # At most (measures x buckets) rows.
+    counted = local.join(F.broadcast(offsets), ["m", "_bucket"]).select(
+        "m", "v", (F.col("_offset") + F.col("_before")).alias("_below")
+    )
+    per_key = long.join(counted, ["m", "v"]).groupBy(key).pivot("m", names).agg(F.first("_below"))
+    return df.join(per_key, key, "left")

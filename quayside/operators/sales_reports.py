@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quayside.functions.dates import month_of, year_of
 from quayside.operators.orders import HIGH_VALUE, detail_sums, valid_headers
-from quayside.operators.ranking import count_strictly_below
+from quayside.operators.ranking import count_strictly_below_each
 from quayside.session import materialize
 
 MONEY = "decimal(38,2)"
@@ -251,15 +251,14 @@ def customer_rfm_scores(header_lines: DataFrame, bands: int = 5) -> DataFrame:
         F.countDistinct("orderid").alias("frequency"),
         _money("amount").alias("monetary"),
     )
-    # Read three times for ranks and twice for scalars: materialize it once.
+    # Read by the ranks and by two scalars: materialize it once.
     per_customer = materialize(per_customer)
     as_of = per_customer.agg(F.date_add(F.max("_last"), 1).alias("_as_of")).scalar()
     scored = per_customer.withColumn("_as_of", as_of).withColumn(
         "recency_days", F.datediff("_as_of", "_last").cast("int")
-    ).withColumn("_neg_recency", -F.col("recency_days"))
-    scored = count_strictly_below(scored, "_neg_recency", "_r_below")
-    scored = count_strictly_below(scored, "frequency", "_f_below")
-    scored = count_strictly_below(scored, "monetary", "_m_below")
+    )
+    measures = {"_r_below": -F.col("recency_days"), "_f_below": F.col("frequency"), "_m_below": F.col("monetary")}
+    scored = count_strictly_below_each(scored, "customername", measures)
     n = per_customer.agg(F.count(F.lit(1)).alias("_n")).scalar()
     scored = scored.withColumn("_total", n)
 

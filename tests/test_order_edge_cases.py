@@ -156,3 +156,17 @@ def test_rfm_scores_match_brute_force(spark):
     got = {r.name: r.below for r in count_strictly_below(df, "m", "below", buckets=7).collect()}
     for name, _, m in rows:
         assert got[name] == sum(1 for _, _, other in rows if other < m)
+
+
+def test_fused_ranks_match_brute_force(spark):
+    import random
+
+    from quayside.operators.ranking import count_strictly_below_each
+
+    rng = random.Random(5)
+    # Made-up rows with ties, a negative measure and decimals.
+    rows = [(f"k{i}", rng.randint(-5, 5), Decimal(rng.choice(["0.10", "0.25", "1.00", "7.50"]))) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, a int, m decimal(38,2)")
+    got = {r.k: (r.ba, r.bm) for r in count_strictly_below_each(df, "k", {"ba": F.col("a"), "bm": F.col("m")}, 5).collect()}
+    for k, a, m in rows:
+        assert got[k] == (sum(1 for _, x, _ in rows if x < a), sum(1 for _, _, y in rows if y < m))
