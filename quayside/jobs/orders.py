@@ -150,3 +150,7 @@ def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_revenue_forecast(_header_lines(spark, data_dir))
+
+
+def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_churn_risk(read_order_headers(spark, data_dir))

@@ -115,3 +115,7 @@ def device_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.device_temperature_forecast(readings(spark, data_dir))
+
+
+def device_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.device_calibration_drift(readings(spark, data_dir))

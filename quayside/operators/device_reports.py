@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quayside.functions.payload import utc_hour_start
 from quayside.operators.sequences import CHUNK, chunked, fill_forward, trailing_window_mean, with_previous
+from quayside.session import materialize
 
 
 def reading_stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
@@ -240,3 +241,71 @@ def archive_partition_counts(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"), F.countDistinct("device_id").alias("devices")
     )
 
+
+
+def device_calibration_drift(
+    readings: DataFrame,
+    min_devices: int = 3,
+    min_hours: int = 24,
+    drift_limit: float = 1.0,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Per device: the trend of its hourly mean temperature against the fleet median of the same hour.
+
+    A reading counts once per distinct (device, time, temperature, humidity), so a
+    redelivered message does not weigh twice. Three aggregations, each with
+    map-side partial results: the device's mean per UTC hour; per hour, the fleet
+    median of those means (``percentile_approx``: fixed-size mergeable sketches, the
+    lower median, rank error at most 1/``accuracy``, exact while an hour has fewer
+    devices than ``accuracy``), kept for hours with at least ``min_devices``
+    devices; per device, the mean deviation from that median and its least-squares
+    slope in degrees per day. The per-hour table has one row per hour of the
+    covered period, so it grows with the time span, not with the data; adaptive
+    execution broadcasts it to the join only after measuring it.
+
+    ``drift`` is the slope times the days between the first and last hour;
+    ``drifting`` marks devices with at least ``min_hours`` hours whose drift is at
+    least ``drift_limit`` degrees either way.
+    """
+    distinct = (
+        readings.where(F.col("temperature").isNotNull())
+        .select("device_id", "timestamp", "temperature", "humidity")
+        .distinct()
+    )
+    hourly = distinct.groupBy("device_id", utc_hour_start(F.col("timestamp")).alias("hour_start")).agg(
+        F.avg("temperature").alias("temp_avg")
+    )
+    # Read by the medians and by the join: save the device hours once rather than parse twice.
+    hourly = materialize(hourly)
+    fleet = (
+        hourly.groupBy("hour_start")
+        .agg(
+            F.count(F.lit(1)).alias("_devices"),
+            F.percentile_approx("temp_avg", 0.5, accuracy).alias("fleet_median"),
+        )
+        .where(F.col("_devices") >= min_devices)
+    )
+    days = F.unix_seconds("hour_start").cast("double") / F.lit(86400.0)
+    deviations = hourly.join(fleet, "hour_start").select(
+        "device_id", "hour_start", (F.col("temp_avg") - F.col("fleet_median")).alias("_dev"), days.alias("_x")
+    )
+    per_device = deviations.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.min("hour_start").alias("first_hour"),
+        F.max("hour_start").alias("last_hour"),
+        F.avg("_dev").alias("mean_deviation"),
+        F.covar_pop("_dev", "_x").alias("_c"),
+        F.var_pop("_x").alias("_v"),
+    )
+    # Divide only for a device seen in two or more hours (built-in regr_slope raises under ANSI otherwise).
+    slope = F.when(F.col("_v") > 0, F.col("_c") / F.col("_v"))
+    span_days = (F.unix_seconds("last_hour") - F.unix_seconds("first_hour")).cast("double") / F.lit(86400.0)
+    drift = slope * span_days
+    drifting = F.coalesce((F.col("hours") >= min_hours) & (F.abs(F.col("drift")) >= drift_limit), F.lit(False))
+    return (
+        per_device.select(
+            "device_id", "hours", "first_hour", "last_hour", "mean_deviation",
+            slope.alias("drift_per_day"), drift.alias("drift"),
+        )
+        .withColumn("drifting", drifting)
+    )

@@ -269,3 +269,43 @@ def customer_rfm_scores(header_lines: DataFrame, bands: int = 5) -> DataFrame:
         "customername", "recency_days", "frequency", "monetary",
         score("_r_below").alias("r_score"), score("_f_below").alias("f_score"), score("_m_below").alias("m_score"),
     )
+
+
+def customer_churn_risk(headers: DataFrame, lapsing: float = 1.0, at_risk: float = 2.0) -> DataFrame:
+    """Per customer name: time since the last order relative to the usual reorder interval.
+
+    ``avg_reorder_days`` is the mean gap between consecutive distinct order days.
+    Those gaps telescope, so the mean is ``(last - first) / (order_days - 1)``: one
+    aggregation with map-side partial results, no ordered scan over a customer
+    (the shared walk-in account alone holds a large share of orders).
+    ``days_since_last`` counts from the day after the latest order of any customer.
+    ``overdue_ratio`` divides the two; ``risk`` is ``one_time`` for fewer than two
+    order days, ``at_risk`` from ``at_risk`` reorder intervals, ``lapsing`` from
+    ``lapsing`` and ``active`` below.
+    """
+    named = valid_headers(headers).where(F.col("customername").isNotNull())
+    per_customer = named.groupBy("customername").agg(
+        F.countDistinct("orderid").alias("orders"),
+        F.countDistinct("orderdate").alias("order_days"),
+        F.min("orderdate").alias("first_order"),
+        F.max("orderdate").alias("last_order"),
+    )
+    # A global maximum over the rows (partial per task), not over the grouped customers.
+    as_of = named.agg(F.date_add(F.max("orderdate"), 1)).scalar()
+    since = F.datediff(as_of, F.col("last_order")).cast("int")
+    interval = F.when(
+        F.col("order_days") >= 2,
+        F.datediff("last_order", "first_order").cast("double") / (F.col("order_days") - 1).cast("double"),
+    )
+    with_gaps = per_customer.select("*", since.alias("days_since_last"), interval.alias("avg_reorder_days"))
+    ratio = F.col("days_since_last").cast("double") / F.col("avg_reorder_days")
+    risk = (
+        F.when(F.col("avg_reorder_days").isNull(), F.lit("one_time"))
+        .when(F.col("overdue_ratio") >= at_risk, F.lit("at_risk"))
+        .when(F.col("overdue_ratio") >= lapsing, F.lit("lapsing"))
+        .otherwise(F.lit("active"))
+    )
+    return with_gaps.withColumn("overdue_ratio", ratio).withColumn("risk", risk).select(
+        "customername", "orders", "order_days", "first_order", "last_order",
+        "days_since_last", "avg_reorder_days", "overdue_ratio", "risk",
+    )

@@ -4,7 +4,7 @@ Each statement aggregates the expanded fact lines directly (see ``order_sql``),
 independent form of the pre-aggregated Spark operators in ``sales_reports``.
 """
 
-from quayside.operators.order_sql import FACT_CTES
+from quayside.operators.order_sql import FACT_CTES, PARSED_HEADERS_CTE
 
 _M = "DECIMAL(38,2)"
 
@@ -162,3 +162,32 @@ SELECT customername, recency_days, frequency, monetary,
   CAST(least(5, 1 + floor(5 * (count(*) OVER (ORDER BY monetary RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                                - count(*) OVER (PARTITION BY monetary)) / (SELECT n FROM n))) AS INTEGER) AS m_score
 FROM c"""
+
+# Reorder gaps listed one by one with a window over each customer's distinct order days.
+CUSTOMER_CHURN_RISK_SQL = f"""
+WITH {PARSED_HEADERS_CTE},
+named AS (
+  SELECT * FROM parsed WHERE orderid IS NOT NULL AND orderdate IS NOT NULL AND customername IS NOT NULL
+),
+days AS (SELECT DISTINCT customername, orderdate FROM named),
+gaps AS (
+  SELECT customername, orderdate - lag(orderdate) OVER (PARTITION BY customername ORDER BY orderdate) AS gap
+  FROM days
+),
+avg_gap AS (SELECT customername, avg(CAST(gap AS DOUBLE)) AS avg_reorder_days FROM gaps GROUP BY customername),
+c AS (
+  SELECT customername, count(DISTINCT orderid) AS orders, count(DISTINCT orderdate) AS order_days,
+         min(orderdate) AS first_order, max(orderdate) AS last_order
+  FROM named GROUP BY customername
+),
+as_of AS (SELECT max(last_order) + 1 AS d FROM c),
+scored AS (
+  SELECT c.*, CAST((SELECT d FROM as_of) - c.last_order AS INTEGER) AS days_since_last, g.avg_reorder_days
+  FROM c JOIN avg_gap g USING (customername)
+)
+SELECT *, CAST(days_since_last AS DOUBLE) / avg_reorder_days AS overdue_ratio,
+       CASE WHEN avg_reorder_days IS NULL THEN 'one_time'
+            WHEN CAST(days_since_last AS DOUBLE) / avg_reorder_days >= 2.0 THEN 'at_risk'
+            WHEN CAST(days_since_last AS DOUBLE) / avg_reorder_days >= 1.0 THEN 'lapsing'
+            ELSE 'active' END AS risk
+FROM scored"""

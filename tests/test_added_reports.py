@@ -1,0 +1,112 @@
+"""Customer reorder gaps and sensor calibration drift on hand-built rows, checked by brute force."""
+
+import datetime as dt
+import math
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from quayside.operators import device_reports, sales_reports
+
+UTC = dt.timezone.utc
+HEADER_SCHEMA = "orderid string, orderdate string, customername string, state string, city string"
+READING_SCHEMA = "device_id string, timestamp timestamp, temperature double, humidity double"
+
+
+def test_churn_risk_from_reorder_gaps(spark):
+    # Made-up order headers: a repeated row, a junk date, a NULL name and a one-day customer.
+    rows = [
+        ("SO-1", "2024-01-01", "Ann", "s", "c"),
+        ("SO-2", "2024-01-11", "Ann", "s", "c"),
+        ("SO-3", "2024-01-31 10:00:00", "Ann", "s", "c"),
+        ("SO-3", "2024-01-31 10:00:00", "Ann", "s", "c"),
+        ("SO-4", "2024-01-31", "Ann", "s", "c"),
+        ("SO-5", "N/A", "Ann", "s", "c"),
+        ("SO-6", " 2024-02-20 ", "Bob", "s", "c"),
+        ("SO-7", "2024-02-21", "Bob", "s", "c"),
+        ("SO-8", "2024-03-01", "Cy", "s", "c"),
+        ("SO-9", "2024-03-01", "Cy", "s", "c"),
+        ("SO-10", "2024-03-09", None, "s", "c"),
+        (None, "2024-03-10", "Dee", "s", "c"),
+    ]
+    got = {r.customername: r for r in sales_reports.customer_churn_risk(spark.createDataFrame(rows, HEADER_SCHEMA)).collect()}
+    assert set(got) == {"Ann", "Bob", "Cy"}
+    # The latest named order is 2024-03-01, so days are counted from 2024-03-02.
+    ann, bob, cy = got["Ann"], got["Bob"], got["Cy"]
+    assert (ann.orders, ann.order_days, ann.days_since_last) == (4, 3, 31)
+    assert ann.avg_reorder_days == pytest.approx(15.0)
+    assert ann.overdue_ratio == pytest.approx(31 / 15) and ann.risk == "at_risk"
+    assert (bob.order_days, bob.days_since_last, bob.avg_reorder_days, bob.risk) == (2, 10, 1.0, "at_risk")
+    assert (cy.orders, cy.order_days, cy.days_since_last, cy.avg_reorder_days, cy.overdue_ratio, cy.risk) == (
+        2, 1, 1, None, None, "one_time",
+    )
+
+
+def _drift_by_brute_force(rows, min_devices=3):
+    df = pd.DataFrame(rows, columns=["device_id", "timestamp", "temperature", "humidity"])
+    df = df[df.temperature.notna()].drop_duplicates()
+    df["hour"] = df.timestamp.dt.floor("h")
+    hourly = df.groupby(["device_id", "hour"], as_index=False).temperature.mean()
+    medians = {}
+    for hour, g in hourly.groupby("hour"):
+        values = sorted(g.temperature)
+        if len(values) >= min_devices:
+            medians[hour] = values[math.ceil(len(values) / 2) - 1]
+    hourly = hourly[hourly.hour.isin(list(medians))]
+    out = {}
+    for device, g in hourly.groupby("device_id"):
+        dev = g.temperature.to_numpy() - np.array([medians[h] for h in g.hour])
+        x = np.array([h.timestamp() / 86400.0 for h in g.hour])
+        slope = np.polyfit(x - x.min(), dev, 1)[0] if len(set(x)) >= 2 else None
+        out[device] = (len(g), float(dev.mean()), slope)
+    return out
+
+
+def test_calibration_drift_against_brute_force(spark):
+    # Made-up readings: device "a" warms 0.05 degrees per hour against four steady devices.
+    start = dt.datetime(2024, 12, 1)
+    rows = []
+    for h in range(30):
+        for i, device in enumerate(["a", "b", "c", "d", "e"]):
+            if h == 29 and device not in ("a", "b"):
+                continue  # an hour with two devices has no fleet median
+            base = 20.0 + i * 0.3 + ((h * 7 + i * 3) % 5) * 0.1
+            temp = base + (0.05 * h if device == "a" else 0.0)
+            rows.append((device, start + dt.timedelta(hours=h, minutes=10 + i), temp, 40.0))
+            rows.append((device, start + dt.timedelta(hours=h, minutes=40 + i), temp + 0.2, 41.0))
+    rows.append(rows[0])  # a redelivered reading counts once
+    rows.append(("a", start + dt.timedelta(minutes=50), None, 42.0))  # no temperature
+    rows.append(("solo", start + dt.timedelta(hours=3), 25.0, 40.0))  # one hour only
+    frame = spark.createDataFrame(rows, READING_SCHEMA)
+    got = {r.device_id: r for r in device_reports.device_calibration_drift(frame).collect()}
+    expected = _drift_by_brute_force(rows)
+    assert set(got) == set(expected)
+    for device, (hours, mean_dev, slope) in expected.items():
+        row = got[device]
+        assert row.hours == hours
+        assert row.mean_deviation == pytest.approx(mean_dev, abs=1e-9)
+        if slope is None:
+            assert row.drift_per_day is None and row.drifting is False
+        else:
+            assert row.drift_per_day == pytest.approx(slope, abs=1e-6)
+    assert got["a"].drifting and got["a"].drift == pytest.approx(got["a"].drift_per_day * 28 / 24)
+    assert not any(got[d].drifting for d in "bcde")
+
+
+def test_calibration_drift_on_the_smallest_table_matches_brute_force(spark, small_dir):
+    from quayside.jobs import sensors
+
+    typed = sensors.readings(spark, small_dir).select("device_id", "timestamp", "temperature", "humidity")
+    rows = [(r.device_id, pd.Timestamp(r.timestamp), r.temperature, r.humidity) for r in typed.collect()]
+    expected = _drift_by_brute_force(rows)
+    got = {r.device_id: r for r in sensors.device_calibration_drift(spark, small_dir).collect()}
+    assert set(got) == set(expected) and expected
+    for device, (hours, mean_dev, slope) in expected.items():
+        assert got[device].hours == hours
+        assert got[device].mean_deviation == pytest.approx(mean_dev, abs=1e-9)
+        if slope is None:
+            assert got[device].drift_per_day is None
+        else:
+            assert got[device].drift_per_day == pytest.approx(slope, rel=1e-6, abs=1e-6)
