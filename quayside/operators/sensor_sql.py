@@ -274,3 +274,17 @@ STREAM_DEVICE_COUNTS_SQL = f"""
 WITH {SENSOR_ROWS_CTES}
 SELECT device_id, count(*) AS readings, max("timestamp") AS last_timestamp, avg(temperature) AS temp_avg
 FROM readings GROUP BY device_id"""
+
+# Silence alerts of a stream that receives the whole table in one batch: every gap
+# over an hour closes as resumed, and a device whose last reading plus an hour lies
+# before the final watermark (newest reading minus ten minutes) stays silent.
+DEVICE_SILENCE_ALERTS_SQL = f"""
+WITH {SENSOR_ROWS_CTES}, {_DISTINCT_TIMES},
+final_watermark AS (SELECT max(epoch("timestamp")) - 600 AS w FROM readings),
+last_seen AS (SELECT device_id, max("timestamp") AS last_ts FROM times GROUP BY device_id)
+SELECT device_id, 'resumed' AS status, "timestamp" - to_seconds(CAST(gap AS BIGINT)) AS silent_since,
+       "timestamp" AS resumed_at, CAST(gap AS BIGINT) AS silent_s
+FROM times WHERE gap > 3600
+UNION ALL
+SELECT device_id, 'silent', last_ts, CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS BIGINT)
+FROM last_seen WHERE (SELECT w FROM final_watermark) > epoch(last_ts) + 3600"""
