@@ -128,3 +128,57 @@ def monthly_customers_approx(header_lines: DataFrame, rsd: float = 0.01) -> Data
     return header_lines.groupBy(
         F.year("orderdate").cast("bigint").alias("year"), F.month("orderdate").cast("bigint").alias("month")
     ).agg(F.approx_count_distinct("customername", rsd).cast("double").alias("customers_est"))
+
+
+FACT_FIELDS = [
+    "orderid", "orderdate", "customername", "state", "city", "amount", "profit", "quantity",
+    "category", "subcategory", "total_revenue", "total_profit", "customer_segment", "month", "year",
+]
+
+
+def _day_measures(fact: DataFrame, prefix: str) -> DataFrame:
+    # The fingerprint sums a 64-bit hash of every line as an exact decimal: equal
+    # per-day multisets of lines give equal sums, and the order of rows does not matter.
+    fingerprint = F.sum(F.xxhash64(*FACT_FIELDS).cast("decimal(38,0)"))
+    return fact.groupBy("orderdate").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_lines"),
+        F.countDistinct("orderid").alias(f"{prefix}_orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias(f"{prefix}_revenue"),
+        fingerprint.alias(f"_{prefix}_print"),
+    )
+
+
+def order_fact_day_audit(loaded: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per order date: fact lines, orders and revenue as loaded versus as rebuilt from the sources.
+
+    ``status`` is ``missing`` when the day has rebuilt lines but none loaded,
+    ``unexpected`` for loaded lines with none rebuilt, ``mismatch`` when the counts,
+    revenue or line contents differ (a repeated or partial load, or sources that
+    changed after loading) and ``ok`` otherwise. Both sides are aggregated per day
+    before the join, so only one row per day on each side is joined.
+    """
+    joined = _day_measures(loaded, "loaded").join(_day_measures(rebuilt, "rebuilt"), "orderdate", "full")
+    counts = ["lines", "orders"]
+    filled = joined.select(
+        "orderdate",
+        *[F.coalesce(F.col(f"{s}_{m}"), F.lit(0)).cast("bigint").alias(f"{s}_{m}") for m in counts for s in ("loaded", "rebuilt")],
+        *[F.coalesce(F.col(f"{s}_revenue"), F.lit(0)).cast("decimal(38,2)").alias(f"{s}_revenue") for s in ("loaded", "rebuilt")],
+        "_loaded_print",
+        "_rebuilt_print",
+    )
+    same = (
+        (F.col("loaded_lines") == F.col("rebuilt_lines"))
+        & (F.col("loaded_orders") == F.col("rebuilt_orders"))
+        & (F.col("loaded_revenue") == F.col("rebuilt_revenue"))
+        & F.col("_loaded_print").eqNullSafe(F.col("_rebuilt_print"))
+    )
+    status = (
+        F.when((F.col("loaded_lines") == 0) & (F.col("rebuilt_lines") > 0), F.lit("missing"))
+        .when((F.col("rebuilt_lines") == 0) & (F.col("loaded_lines") > 0), F.lit("unexpected"))
+        .when(same, F.lit("ok"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return filled.select(
+        "orderdate", "loaded_lines", "rebuilt_lines", "loaded_orders", "rebuilt_orders",
+        "loaded_revenue", "rebuilt_revenue", status.alias("status"),
+    )

@@ -5,6 +5,7 @@
 * ``reload_order_fact``: replace exactly the days of a date range, emptying days
   that now have no orders, so that rerunning changes nothing.
 * ``write_order_fact_history``: the whole table in one job, partitioned by day.
+* ``audit_order_fact``: compare each loaded day with a fresh rebuild from the sources.
 
 Rows are matched to the table by column name, never by position.
 """
@@ -16,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from quayside.functions.dates import parse_order_date
-from quayside.operators.order_quality import validate_details, validate_headers
+from quayside.operators.order_quality import order_fact_day_audit, validate_details, validate_headers
 from quayside.operators.orders import HIGH_VALUE_THRESHOLD, daily_order_fact, fact_lines, order_fact_for_dates
 from quayside.schemas import ORDER_FACT, conform
 from quayside.sinks.tables import (
@@ -73,6 +74,27 @@ def reload_order_fact(
     replace_partitions(rows, table, ORDER_FACT, FACT_PARTITIONS, emptied)
 
 
+def audit_order_fact(
+    headers: DataFrame,
+    details: DataFrame,
+    loaded: DataFrame,
+    first_day: dt.date | str,
+    last_day: dt.date | str,
+    threshold: float = HIGH_VALUE_THRESHOLD,
+) -> DataFrame:
+    """Per order date from ``first_day`` to ``last_day``: the loaded fact rows against a rebuild.
+
+    ``loaded`` is the warehouse table's rows (any source with the fact columns).
+    The rebuild is the same range built from ``headers`` and ``details`` now, so a
+    day that was never loaded, loaded twice or loaded before its sources changed
+    shows up; days with no rows on either side are not listed.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    in_range = conform(loaded, ORDER_FACT).where(F.col("orderdate").between(F.lit(first), F.lit(last)))
+    rebuilt = order_fact_for_dates(headers, details, first, last, threshold)
+    return order_fact_day_audit(in_range, rebuilt)
+
+
 def write_order_fact_history(
     headers: DataFrame, details: DataFrame, path: str, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> None:

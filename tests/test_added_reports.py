@@ -110,3 +110,32 @@ def test_calibration_drift_on_the_smallest_table_matches_brute_force(spark, smal
             assert got[device].drift_per_day is None
         else:
             assert got[device].drift_per_day == pytest.approx(slope, rel=1e-6, abs=1e-6)
+
+
+def _fact_row(orderid, day, city="c", amount="10.00"):
+    from decimal import Decimal
+
+    d = dt.date.fromisoformat(day)
+    a = Decimal(amount)
+    return (orderid, d, "Ann", "s", city, a, Decimal("1.00"), 1, "k", "sk", a, Decimal("1.00"), "Low Value", d.month, d.year)
+
+
+def test_fact_day_audit_statuses(spark):
+    from quayside.operators.order_quality import order_fact_day_audit
+    from quayside.schemas import ORDER_FACT
+
+    # Made-up fact lines: day 1 matches, day 2 was never loaded, day 3 exists only in the
+    # table, day 4 was loaded twice and day 5 was loaded before a city was corrected.
+    rebuilt = [_fact_row("o1", "2024-01-01"), _fact_row("o2", "2024-01-02"), _fact_row("o4", "2024-01-04"),
+               _fact_row("o5", "2024-01-05", city="new")]
+    loaded = [_fact_row("o1", "2024-01-01"), _fact_row("o3", "2024-01-03"), _fact_row("o4", "2024-01-04"),
+              _fact_row("o4", "2024-01-04"), _fact_row("o5", "2024-01-05", city="old")]
+    audit = order_fact_day_audit(spark.createDataFrame(loaded, ORDER_FACT), spark.createDataFrame(rebuilt, ORDER_FACT))
+    got = {r.orderdate.day: (r.status, r.loaded_lines, r.rebuilt_lines, r.loaded_orders, r.rebuilt_orders) for r in audit.collect()}
+    assert got == {
+        1: ("ok", 1, 1, 1, 1),
+        2: ("missing", 0, 1, 0, 1),
+        3: ("unexpected", 1, 0, 1, 0),
+        4: ("mismatch", 2, 1, 1, 1),
+        5: ("mismatch", 1, 1, 1, 1),
+    }
