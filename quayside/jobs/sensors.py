@@ -119,3 +119,7 @@ def device_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 def device_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dev.device_calibration_drift(readings(spark, data_dir))
+
+
+def device_humidity_comfort_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.device_humidity_comfort_hours(readings(spark, data_dir))

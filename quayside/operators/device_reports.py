@@ -309,3 +309,36 @@ def device_calibration_drift(
         )
         .withColumn("drifting", drifting)
     )
+
+
+# Indoor comfort band: 18 to 24 degrees Celsius and 30 to 60 percent relative humidity, inclusive.
+COMFORT_TEMPERATURE = (18.0, 24.0)
+COMFORT_HUMIDITY = (30.0, 60.0)
+
+
+def device_humidity_comfort_hours(
+    readings: DataFrame,
+    temperature: tuple[float, float] = COMFORT_TEMPERATURE,
+    humidity: tuple[float, float] = COMFORT_HUMIDITY,
+) -> DataFrame:
+    """Per device and UTC day: hours whose mean temperature and humidity both lie in the comfort band.
+
+    An hour is reported when the device sent any reading in it, measured when both
+    hourly means exist (each mean skips NULL values), and comfortable when both lie
+    within the inclusive bands. ``comfort_share`` is comfortable over measured
+    hours (NULL without measured hours). Two aggregations with map-side partial
+    results: per device and hour, then per device and day.
+    """
+    hour = utc_hour_start(F.col("timestamp")).alias("_hour")
+    hourly = readings.groupBy("device_id", hour).agg(
+        F.avg("temperature").alias("_t"), F.avg("humidity").alias("_h")
+    )
+    measured = F.col("_t").isNotNull() & F.col("_h").isNotNull()
+    comfortable = measured & F.col("_t").between(*temperature) & F.col("_h").between(*humidity)
+    daily = hourly.groupBy("device_id", F.to_date("_hour").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours_reported"),
+        F.count_if(measured).alias("hours_measured"),
+        F.count_if(comfortable).alias("comfort_hours"),
+    )
+    share = F.when(F.col("hours_measured") > 0, F.col("comfort_hours") / F.col("hours_measured"))
+    return daily.withColumn("comfort_share", share)

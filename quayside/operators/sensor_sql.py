@@ -288,3 +288,18 @@ FROM times WHERE gap > 3600
 UNION ALL
 SELECT device_id, 'silent', last_ts, CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS BIGINT)
 FROM last_seen WHERE (SELECT w FROM final_watermark) > epoch(last_ts) + 3600"""
+
+DEVICE_HUMIDITY_COMFORT_HOURS_SQL = f"""
+WITH {SENSOR_ROWS_CTES},
+hourly AS (
+  SELECT device_id, floor(epoch("timestamp") / 3600) AS h, avg(temperature) AS t, avg(humidity) AS hu
+  FROM readings GROUP BY 1, 2
+)
+SELECT device_id, CAST(to_timestamp(h * 3600) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS hours_reported,
+       count(*) FILTER (WHERE t IS NOT NULL AND hu IS NOT NULL) AS hours_measured,
+       count(*) FILTER (WHERE t BETWEEN 18 AND 24 AND hu BETWEEN 30 AND 60) AS comfort_hours,
+       CASE WHEN count(*) FILTER (WHERE t IS NOT NULL AND hu IS NOT NULL) > 0
+            THEN CAST(count(*) FILTER (WHERE t BETWEEN 18 AND 24 AND hu BETWEEN 30 AND 60) AS DOUBLE)
+                 / count(*) FILTER (WHERE t IS NOT NULL AND hu IS NOT NULL) END AS comfort_share
+FROM hourly GROUP BY 1, 2"""

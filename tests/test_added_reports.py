@@ -139,3 +139,19 @@ def test_fact_day_audit_statuses(spark):
         4: ("mismatch", 2, 1, 1, 1),
         5: ("mismatch", 1, 1, 1, 1),
     }
+
+
+def test_comfort_hours_use_hourly_means_and_inclusive_bands(spark):
+    # Made-up readings for one device over two UTC days.
+    t0 = dt.datetime(2024, 12, 1, 10)
+    rows = [
+        ("d", t0, 18.0, 60.0),  # both on the band's edge: comfortable
+        ("d", t0 + dt.timedelta(hours=1), 15.0, 45.0),  # mean 19.5 from readings outside the band
+        ("d", t0 + dt.timedelta(hours=1, minutes=30), 24.0, 45.0),
+        ("d", t0 + dt.timedelta(hours=2), 21.0, None),  # no humidity: reported, not measured
+        ("d", t0 + dt.timedelta(hours=3), 24.01, 50.0),  # just too warm
+        ("d", t0 + dt.timedelta(days=1), 20.0, 29.99),  # next day, too dry
+    ]
+    got = device_reports.device_humidity_comfort_hours(spark.createDataFrame(rows, READING_SCHEMA)).collect()
+    by_day = {r.day.day: (r.hours_reported, r.hours_measured, r.comfort_hours, r.comfort_share) for r in got}
+    assert by_day == {1: (4, 3, 2, 2 / 3), 2: (1, 1, 0, 0.0)}
