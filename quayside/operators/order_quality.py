@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from quayside.functions.dates import parse_order_date, strip_blanks
 from quayside.operators.orders import keyed_details, valid_headers
+from quayside.schemas import ORDER_FACT
 
 HEADER_FIELDS = ["orderid", "orderdate", "customername", "state", "city"]
 DETAIL_FIELDS = ["orderid", "amount", "profit", "quantity", "category", "subcategory"]
@@ -130,10 +131,7 @@ def monthly_customers_approx(header_lines: DataFrame, rsd: float = 0.01) -> Data
     ).agg(F.approx_count_distinct("customername", rsd).cast("double").alias("customers_est"))
 
 
-FACT_FIELDS = [
-    "orderid", "orderdate", "customername", "state", "city", "amount", "profit", "quantity",
-    "category", "subcategory", "total_revenue", "total_profit", "customer_segment", "month", "year",
-]
+FACT_FIELDS = [f.name for f in ORDER_FACT.fields]
 
 
 def _day_measures(fact: DataFrame, prefix: str) -> DataFrame:
