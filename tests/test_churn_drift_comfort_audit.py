@@ -155,3 +155,23 @@ def test_comfort_hours_use_hourly_means_and_inclusive_bands(spark):
     got = device_reports.device_humidity_comfort_hours(spark.createDataFrame(rows, READING_SCHEMA)).collect()
     by_day = {r.day.day: (r.hours_reported, r.hours_measured, r.comfort_hours, r.comfort_share) for r in got}
     assert by_day == {1: (4, 3, 2, 2 / 3), 2: (1, 1, 0, 0.0)}
+
+
+def _physical_plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_per_customer_and_per_device_reports_use_no_window(spark, small_dir):
+    from quayside.jobs import orders, sensors
+
+    # A window over a customer or device would put a hot key's rows into one task;
+    # these reports use partial aggregations only.
+    for job in (orders.customer_churn_risk, sensors.device_calibration_drift, sensors.device_humidity_comfort_hours):
+        plan = _physical_plan(job(spark, small_dir))
+        assert "Window" not in plan and "HashAggregate" in plan
