@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quayside.functions.payload import utc_hour_start
 from quayside.operators.sequences import CHUNK, chunked, fill_forward, trailing_window_mean, with_previous
-from quayside.session import materialize
 
 
 def reading_stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
@@ -259,9 +258,11 @@ def device_calibration_drift(
     lower median, rank error at most 1/``accuracy``, exact while an hour has fewer
     devices than ``accuracy``), kept for hours with at least ``min_devices``
     devices; per device, the mean deviation from that median and its least-squares
-    slope in degrees per day. The per-hour table has one row per hour of the
-    covered period, so it grows with the time span, not with the data; adaptive
-    execution broadcasts it to the join only after measuring it.
+    slope in degrees per day (NULL for a device seen in one hour). The device
+    hours feed both the medians and the join; adaptive execution reuses their
+    shuffle for both. The per-hour table has one row per hour of the covered
+    period, so it grows with the time span, not with the data; adaptive execution
+    broadcasts it to the join only after measuring it.
 
     ``drift`` is the slope times the days between the first and last hour;
     ``drifting`` marks devices with at least ``min_hours`` hours whose drift is at
@@ -275,8 +276,6 @@ def device_calibration_drift(
     hourly = distinct.groupBy("device_id", utc_hour_start(F.col("timestamp")).alias("hour_start")).agg(
         F.avg("temperature").alias("temp_avg")
     )
-    # Read by the medians and by the join: save the device hours once rather than parse twice.
-    hourly = materialize(hourly)
     fleet = (
         hourly.groupBy("hour_start")
         .agg(
@@ -294,18 +293,14 @@ def device_calibration_drift(
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),
         F.avg("_dev").alias("mean_deviation"),
-        F.covar_pop("_dev", "_x").alias("_c"),
-        F.var_pop("_x").alias("_v"),
+        F.regr_slope("_dev", "_x").alias("drift_per_day"),
     )
-    # Divide only for a device seen in two or more hours (built-in regr_slope raises under ANSI otherwise).
-    slope = F.when(F.col("_v") > 0, F.col("_c") / F.col("_v"))
     span_days = (F.unix_seconds("last_hour") - F.unix_seconds("first_hour")).cast("double") / F.lit(86400.0)
-    drift = slope * span_days
+    drift = F.col("drift_per_day") * span_days
     drifting = F.coalesce((F.col("hours") >= min_hours) & (F.abs(F.col("drift")) >= drift_limit), F.lit(False))
     return (
         per_device.select(
-            "device_id", "hours", "first_hour", "last_hour", "mean_deviation",
-            slope.alias("drift_per_day"), drift.alias("drift"),
+            "device_id", "hours", "first_hour", "last_hour", "mean_deviation", "drift_per_day", drift.alias("drift"),
         )
         .withColumn("drifting", drifting)
     )
