@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import packing, token_counts
+from quayside.llm import packing, quality, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -28,3 +28,9 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from a model fitted on the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.train_quality(docs, table(spark, data_dir, "labels")))
