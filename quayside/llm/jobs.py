@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import packing, quality, token_counts
+from quayside.llm import packing, quality, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -34,3 +34,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from a model fitted on the labelled ones."""
     docs = table(spark, data_dir, "documents")
     return quality.score_quality(docs, quality.train_quality(docs, table(spark, data_dir, "labels")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model fitted on the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, table(spark, data_dir, "labels")))
