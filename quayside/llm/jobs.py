@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import packing, quality, token_counts, toxicity
+from quayside.llm import contamination, packing, quality, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -40,3 +40,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model fitted on the labelled ones."""
     docs = table(spark, data_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, table(spark, data_dir, "labels")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return contamination.contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
