@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import contamination, packing, quality, token_counts, toxicity
+from quayside.llm import contamination, packing, quality, simhash, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -45,3 +45,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return contamination.contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
