@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import contamination, packing, quality, simhash, token_counts, toxicity
+from quayside.llm import contamination, packing, personal_data, quality, simhash, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -50,3 +50,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def personal_data_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.personal_data_report(table(spark, data_dir, "documents"))
