@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import contamination, packing, personal_data, quality, simhash, token_counts, toxicity
+from quayside.llm import contamination, neighbours, packing, personal_data, quality, simhash, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -55,3 +55,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.personal_data_report(table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"))
