@@ -106,7 +106,7 @@ def respell(kind: int, text: str, rng: np.random.Generator) -> str:
     return (text.lstrip("+"), "00" + text.lstrip("+"), "tel:" + digits)[pick]
 
 
-def train_tagger(docs: DataFrame, max_passages: int = 3000, seed: int = 11) -> Tagger | None:
+def train_tagger(docs: DataFrame, max_passages: int = 1500, seed: int = 11) -> Tagger | None:
     """Fit a tagger on at most ``max_passages`` passages around pattern matches.
 
     Passages are drawn by a hash of their text. Each labelled one is learnt twice, as
