@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import contamination, neighbours, packing, personal_data, quality, simhash, token_counts, toxicity
+from quayside.llm import contamination, neighbours, packing, personal_data, quality, repeats, simhash, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -60,3 +60,8 @@ def personal_data_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings to every hundredth one."""
     return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps after all passages of 200 bytes that repeat are removed."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-"""Words of many texts at once, as 64-bit hashes."""
+"""64-bit hashes of words and other stretches of many texts at once."""
 
 from __future__ import annotations
 
@@ -18,6 +18,22 @@ def _grow(n: int) -> None:
         _inverses = np.cumprod(steps, dtype=np.uint64)
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` hashes any stretch of ``values``."""
+    _grow(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[: len(values)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ``values[start:end]``: equal for equal stretches, wherever they stand."""
+    hashes = (sums[ends] - sums[starts]) * _inverses[starts]
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def hash_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's first word (one more at the end).
 
@@ -25,7 +41,6 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tup
     ``letters`` maps each byte to the value that it counts as, 0 for separators. Equal
     words have equal hashes wherever they stand.
     """
-    _grow(len(data))
     values = letters[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = values != 0
@@ -34,9 +49,4 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tup
     changes = inside[1:] != inside[:-1]
     starts = np.flatnonzero(inside[1:] & (changes | edge))
     ends = np.flatnonzero(inside[:-1] & (changes | edge))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values * _powers[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _inverses[starts]
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ (hashes >> np.uint64(32)), np.searchsorted(starts, bounds)
+    return span_hashes(running_sums(values), starts, ends), np.searchsorted(starts, bounds)
