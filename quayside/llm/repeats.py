@@ -3,11 +3,12 @@
 A passage of ``length`` bytes is named by its anchor: the stretch of ``ANCHOR`` bytes
 inside it with the smallest hash. Equal passages have equal anchors at equal places, and
 neighbouring passages mostly share theirs, so a text becomes a short list of runs of
-passages with one anchor. Runs are settled from coarse to fine by counting hashes:
+passages with one anchor. Runs are settled from coarse to fine by counting hashes of what
+all their passages have in common (the core) and of all they cover (the whole):
 
-1. a run whose anchor occurs once repeats nothing;
-2. a run that occurs again as a whole repeats in full;
-3. only in the rest, mostly where copies begin or end, passages are counted one by one.
+* a run whose core occurs once repeats nothing;
+* a run whose whole occurs again repeats in full;
+* the rest, where copies begin or end, is cut into smaller runs, at last single passages.
 
 Every step is a count per hash, combined in each task before the shuffle, so one
 passage shared by a third of all documents costs no more than any other.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from quayside.llm.arrow_text import byte_chunks, byte_values
 from quayside.llm.word_hashes import running_sums, span_hashes
 from quayside.session import run_dir
 
-ANCHOR = 32
+ANCHOR = 64
+CUTS = (16, 1)  # passages in a run after each cut
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -47,24 +50,39 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of passages with one anchor: text, first and last start, anchor and run hash."""
+    """Runs of passages with one anchor: text, first and last start, anchor's place, core and whole."""
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64,) * 4 + (np.uint64,) * 2)
     sums = _sums(data)
     at = np.arange(len(data) - ANCHOR + 1)
     places = (span_hashes(sums, at, at + ANCHOR) & _HIGH) | at.astype(np.uint64)  # ties go to the leftmost
     anchors = (window_minimum(places, length - ANCHOR + 1) & ~_HIGH).astype(np.int64)
     starts = np.arange(len(anchors))
     text = np.searchsorted(bounds, starts, "right") - 1
-    whole = starts + length <= bounds[text + 1]
+    fits = starts + length <= bounds[text + 1]
     new = np.ones(len(anchors), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new & whole)
-    stop = np.flatnonzero(np.append(new | ~whole, True))
+    first = np.flatnonzero(new & fits)
+    stop = np.flatnonzero(np.append(new | ~fits, True))
     last = stop[np.searchsorted(stop, first, "right")] - 1
-    own = anchors[first]
-    base = bounds[text[first]]
-    return text[first], first - base, last - base, span_hashes(sums, own, own + ANCHOR), span_hashes(sums, first, last + length)
+    own, base = anchors[first], bounds[text[first]]
+    return text[first], first - base, last - base, own - base, span_hashes(sums, own, own + ANCHOR), span_hashes(sums, first, last + length)
+
+
+def cut_runs(text: bytes, runs: np.ndarray, size: int, length: int) -> tuple[np.ndarray, ...]:
+    """Cut runs (rows of first, last, place) into runs of at most ``size`` passages.
+
+    Cuts lie at multiples of ``size`` before the anchor, so that equal texts are cut alike.
+    """
+    first, last, place = runs.T
+    near, far = (place - last) // size, (place - first) // size
+    n = far - near + 1
+    row = np.repeat(np.arange(len(runs)), n)
+    latest = place[row] - size * (near[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n))
+    earliest = latest - size + 1
+    sums = _sums(np.frombuffer(text, np.uint8))
+    start, stop = np.maximum(first[row], earliest), np.minimum(last[row], latest)
+    return start, stop, place[row], span_hashes(sums, latest, earliest + length), span_hashes(sums, start, stop + length)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -73,6 +91,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
 
 
+RUNS = "digest binary, first int, last int, place int, core long, whole long"
+
+
+def _rows(values: pa.Scalar, width: int) -> np.ndarray:
+    return values.values.to_numpy().astype(np.int64).reshape(-1, width)
+
+
 def removed_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, str]:
     """Bytes and maximal runs covered by the spans, and the digest of what remains."""
     edge = np.zeros(len(text) + 1, np.int64)
@@ -101,65 +126,59 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch_of(digests: pa.Array, columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        numbers = [pa.array(c.astype(np.int32)) for c in columns[:3]] + [pa.array(c.view(np.int64)) for c in columns[3:]]
+        return pa.RecordBatch.from_arrays([digests, *numbers], ["digest", "first", "last", "place", "core", "whole"])
+
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, data, bounds in byte_chunks(batch.column("text")):
-                text, first, last, anchor, whole = anchored_runs(data, bounds, length)
-                digests = batch.column("digest").take(pa.array(text + start))
-                columns = [digests, *(pa.array(x) for x in (first.astype(np.int32), last.astype(np.int32), anchor.view(np.int64), whole.view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["digest", "first", "last", "anchor", "run"])
+                text, *columns = anchored_runs(data, bounds, length)
+                yield batch_of(batch.column("digest").take(pa.array(text + start)), columns)
+
+    def cut_to(size: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for digest, text, runs in zip(batch.column("digest").to_pylist(), byte_values(batch.column("text")), batch.column("runs"), strict=True):
+                    columns = cut_runs(text, _rows(runs, 3), size, length)
+                    yield batch_of(pa.array([digest] * len(columns[0]), pa.binary()), columns)
+
+        return cut
+
+    def again(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
 
     copies = _texts(docs).select("digest", F.octet_length("text").alias("n")).groupBy("digest").agg(F.count("*").alias("copies"), F.max("n").alias("n"))
     copied = copies.where((F.col("copies") > 1) & (F.col("n") >= length)).select("digest")
 
-    # All rows give runs; those of exact copies are counted once, as one text.
-    found = _texts(docs).mapInArrow(runs, "digest binary, first int, last int, anchor long, run long")
-    listed = saved(found, "runs")
-    counted = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    open_runs = saved(listed.join(counted, "anchor", "left_semi").distinct(), "repeated_anchors")
-
-    wholes = saved(
-        open_runs.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("one")), "distinct_runs"
-    )
-    settled = open_runs.join(wholes.where("n > 1").select("anchor", "run"), ["anchor", "run"], "left_semi").select("digest", "first", "last", F.lit(True).alias("settled"))
-    varied = wholes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    unsettled = wholes.join(varied, "anchor", "left_semi").select("one.*", (F.col("n") > 1).alias("settled"))
-    # A settled run still shows its passages once, for others to be compared with.
-    asked = settled.withColumn("shown", F.lit(False)).union(unsettled.withColumn("shown", F.lit(True)))
-    asked = asked.groupBy("digest").agg(F.collect_list(F.struct("first", "last", "settled", "shown")).alias("runs"))
-    texts = _texts(docs).join(asked.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
-    concerned = saved(texts.join(asked, "digest"), "concerned_texts")
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for digest, text, own in zip(batch.column("digest"), byte_values(batch.column("text")), batch.column("runs").to_pylist(), strict=True):
-                shown = [(np.arange(r["first"], r["last"] + 1), r["settled"]) for r in own if r["shown"]]
-                if shown:
-                    starts = np.concatenate([s for s, _ in shown])
-                    hashes = span_hashes(_sums(np.frombuffer(text, np.uint8)), starts, starts + length)
-                    settled = np.concatenate([np.full(len(s), k) for s, k in shown])
-                    columns = [pa.array([digest.as_py()] * len(starts), pa.binary()), pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(settled)]
-                    yield pa.RecordBatch.from_arrays(columns, ["digest", "start", "passage", "settled"])
-
-    single = saved(concerned.mapInArrow(passages, "digest binary, start int, passage long, settled boolean"), "passages")
-    again = single.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    hits = single.where("not settled").join(again, "passage", "left_semi").groupBy("digest").agg(F.collect_list("start").alias("starts"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    listed = saved(_texts(docs).mapInArrow(anchored, RUNS), "runs")
+    settled, texts = [], None
+    for size in (*CUTS, 0):
+        # Exact copies count as one text from here on.
+        rows = saved(listed.join(again(listed, "core"), "core", "left_semi").distinct(), f"repeated_cores_{size}")
+        kinds = saved(rows.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "first", "last", "place")).alias("one")), f"kinds_{size}")
+        settled.append(rows.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("digest", "first", "last"))
+        if texts is None:
+            texts = saved(_texts(docs).join(rows.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "concerned_texts")
+        if size:
+            # One run of each kind goes on, to be compared with those of other kinds.
+            mixed = kinds.join(again(kinds, "core"), "core", "left_semi").select("one.*")
+            runs = mixed.groupBy("digest").agg(F.flatten(F.collect_list(F.array("first", "last", "place"))).alias("runs"))
+            listed = saved(texts.join(runs, "digest").mapInArrow(cut_to(size), RUNS), f"runs_{size}")
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, own, starts in zip(byte_values(batch.column("text")), batch.column("runs").to_pylist(), batch.column("starts").to_pylist(), strict=True):
-                whole = np.array([(r["first"], r["last"]) for r in own if r["settled"]], np.int64).reshape(-1, 2)
-                single = np.array(starts or [], np.int64)
-                rows.append(removed_spans(text, np.append(whole[:, 0], single), np.append(whole[:, 1], single) + length))
+            for text, runs in zip(byte_values(batch.column("text")), batch.column("runs"), strict=True):
+                first, last = _rows(runs, 2).T
+                rows.append(removed_spans(text, first, last + length))
             n, spans, digests = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("digest"), pa.array(n, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests, pa.string())], ["digest", "n_removed", "n_spans", "kept_sha256"]
             )
 
-    partly = concerned.join(hits, "digest", "left").select("digest", "text", "runs", "starts").mapInArrow(
-        cut, "digest binary, n_removed long, n_spans long, kept_sha256 string"
-    )
+    spans = reduce(DataFrame.union, settled).groupBy("digest").agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("runs"))
+    partly = texts.join(spans, "digest").mapInArrow(remove, "digest binary, n_removed long, n_spans long, kept_sha256 string")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = docs.select(
         "doc_id", F.unhex(F.md5(text)).alias("digest"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256")
