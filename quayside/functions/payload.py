@@ -42,7 +42,30 @@ def parse_payload(text: Column) -> Column:
     A numeric ``device_id`` keeps its text (``7`` gives ``'7'``). ``_corrupt`` holds
     the text when the body is not an object or a member failed to convert.
     """
-    return F.from_json(text, CHECKED_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(text, CHECKED_PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+
+
+def is_one_value(text: Column) -> Column:
+    """False when something follows a JSON object, which the parser itself would ignore.
+
+    Only bodies with anything after a closing brace are looked at again, as the
+    elements of a list.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(r"\}\s*\S"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(F.lit(True))
+
+
+def structured_device(device: Column, text: Column) -> Column:
+    """True when ``device_id`` was a JSON boolean, object or array, known here by its text.
+
+    The body is parsed again only for ids that look like one.
+    """
+
+    def is_a(kind: str) -> Column:
+        return F.from_json(text, f"device_id {kind}")["device_id"].isNotNull()
+
+    looks = device.isin("true", "false") | device.startswith("{") | device.startswith("[")
+    return F.when(looks, is_a("boolean") | is_a("map<string,string>") | is_a("array<string>")).otherwise(F.lit(False))
 
 
 def measure_text(text: Column) -> Column:
@@ -104,7 +127,8 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     read it, and does not push later filters (on device, timestamp or rejection
     reason) below it, which would copy the parse into each filter condition.
     """
-    parsed = F.struct(parse_payload(decode_value(value)).alias(PAYLOAD_COLUMN))
+    text = decode_value(value)
+    parsed = F.struct(F.when(is_one_value(text), parse_payload(text)).alias(PAYLOAD_COLUMN))
     return df.select("*", F.inline(F.array(parsed)))
 
 
@@ -121,7 +145,7 @@ def typed_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     timed = staged.withColumn("_ts", epoch_to_timestamp(p["timestamp"]))
     ts = F.col("_ts")
     return timed.select(
-        p["device_id"].alias("device_id"),
+        F.when(~structured_device(p["device_id"], text), p["device_id"]).alias("device_id"),
         ts.alias("timestamp"),
         numeric_member(p["temperature"], text, "temperature").alias("temperature"),
         numeric_member(p["humidity"], text, "humidity").alias("humidity"),
@@ -145,4 +169,6 @@ def encode_reading(device_id: Column, ts: Column, temperature: Column, humidity:
         ),
         {"ignoreNullFields": "false"},
     )
-    return body.cast("binary")
+    # The writer quotes NaN and infinities, which would read back as text.
+    bare = F.regexp_replace(body, r'"(temperature|humidity)":"(NaN|-?Infinity)"', '"$1":$2')
+    return bare.cast("binary")

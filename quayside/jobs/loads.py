@@ -33,12 +33,12 @@ def _database() -> str:
     return f"warehouse_{uuid.uuid4().hex[:12]}"
 
 
-def daily_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders of the day before ``RUN_DATE`` into a new warehouse table; return its rows."""
+def daily_order_fact(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Load the orders of the day before ``run_date`` into a new warehouse table; return its rows."""
     base = run_dir(spark, "daily_order_fact")
     table = f"{_database()}.order_fact"
     headers, details = read_order_headers(spark, data_dir), read_order_details(spark, data_dir)
-    order_load.load_daily_order_fact(headers, details, RUN_DATE, table, location=os.path.join(base, "order_fact"))
+    order_load.load_daily_order_fact(headers, details, run_date, table, location=os.path.join(base, "order_fact"))
     return table_rows(spark, table, ORDER_FACT)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quayside.functions.payload import utc_hour_start
+from quayside.functions.payload import utc_date, utc_hour_start
 from quayside.operators.sequences import CHUNK, chunked, fill_forward, trailing_window_mean, with_previous
 
 
@@ -330,7 +330,7 @@ def device_humidity_comfort_hours(
     )
     measured = F.col("_t").isNotNull() & F.col("_h").isNotNull()
     comfortable = measured & F.col("_t").between(*temperature) & F.col("_h").between(*humidity)
-    daily = hourly.groupBy("device_id", F.to_date("_hour").alias("day")).agg(
+    daily = hourly.groupBy("device_id", utc_date(F.col("_hour")).alias("day")).agg(
         F.count(F.lit(1)).alias("hours_reported"),
         F.count_if(measured).alias("hours_measured"),
         F.count_if(comfortable).alias("comfort_hours"),

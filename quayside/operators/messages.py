@@ -13,6 +13,7 @@ from quayside.functions.payload import (
     decode_value,
     epoch_to_timestamp,
     string_posing_as_number,
+    structured_device,
     typed_readings,
     with_payload,
 )
@@ -22,11 +23,6 @@ from quayside.schemas import READING_COLUMNS
 EMPTY, MALFORMED, MISSING_DEVICE, BAD_TIMESTAMP = "empty", "malformed", "missing_device", "bad_timestamp"
 
 
-
-def _device_kind_is(text: Column, kind: str) -> Column:
-    return F.from_json(text, f"device_id {kind}")["device_id"].isNotNull()
-
-
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``reason``: why each cannot become a reading, or NULL when it can.
 
@@ -40,17 +36,12 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     p, value = F.col(PAYLOAD_COLUMN), F.col("value")
     text = decode_value(value)
     device = p["device_id"]
-    maybe_structured = device.isin("true", "false") | device.startswith("{") | device.startswith("[")
-    device_bad = F.when(
-        maybe_structured,
-        _device_kind_is(text, "boolean") | _device_kind_is(text, "map<string,string>") | _device_kind_is(text, "array<string>"),
-    ).otherwise(F.lit(False))
     string_measure = (
         string_posing_as_number(p["timestamp"], text, "timestamp")
         | string_posing_as_number(p["temperature"], text, "temperature")
         | string_posing_as_number(p["humidity"], text, "humidity")
     )
-    malformed = p["_corrupt"].isNotNull() | device_bad | string_measure
+    malformed = p.isNull() | p["_corrupt"].isNotNull() | structured_device(device, text) | string_measure
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), F.lit(EMPTY))
         .when(malformed, F.lit(MALFORMED))

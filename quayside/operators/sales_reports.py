@@ -57,13 +57,12 @@ def monthly_sales_trend(header_lines: DataFrame) -> DataFrame:
         _units().alias("units"),
         F.countDistinct("orderid").alias("orders"),
     )
-    month_index = F.col("year") * 12 + F.col("month") - 1
-    previous = monthly.select((month_index + 1).alias("_idx"), F.col("revenue").alias("_prev_revenue"))
-    joined = monthly.withColumn("_idx", month_index).join(previous, "_idx", "left")
-    return joined.select(
-        "year", "month", "revenue", "profit", "units", "orders",
-        (F.col("revenue") - F.col("_prev_revenue")).cast(MONEY).alias("revenue_change"),
-    )
+    # One row per month, so ordering them all in one task is cheap.
+    month_index = F.col("year") * 12 + F.col("month")
+    by_month = Window.orderBy("year", "month")
+    follows = F.lag(month_index).over(by_month) == month_index - 1
+    change = F.when(follows, F.col("revenue") - F.lag("revenue").over(by_month))
+    return monthly.select("year", "month", "revenue", "profit", "units", "orders", change.cast(MONEY).alias("revenue_change"))
 
 
 def category_profitability(product_lines: DataFrame) -> DataFrame:
@@ -251,9 +250,10 @@ def customer_rfm_scores(header_lines: DataFrame, bands: int = 5) -> DataFrame:
         F.countDistinct("orderid").alias("frequency"),
         _money("amount").alias("monetary"),
     )
-    # Read by the ranks and by two scalars: materialize it once.
+    # Read by the ranks and by a scalar: materialize it once.
     per_customer = materialize(per_customer)
-    as_of = per_customer.agg(F.date_add(F.max("_last"), 1).alias("_as_of")).scalar()
+    # The newest order counts even when it names no customer.
+    as_of = header_lines.agg(F.date_add(F.max("orderdate"), 1).alias("_as_of")).scalar()
     scored = per_customer.withColumn("_as_of", as_of).withColumn(
         "recency_days", F.datediff("_as_of", "_last").cast("int")
     )

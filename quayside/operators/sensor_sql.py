@@ -29,7 +29,7 @@ objs AS (
 ),
 typed AS (
   SELECT "partition", "offset", broker_time, value, v, obj,
-         json_extract_string(obj, '$.device_id') AS device_id,
+         CASE WHEN json_type(obj, '$.device_id') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN json_extract_string(obj, '$.device_id') END AS device_id,
          {_number('timestamp')} AS ts_s,
          {_number('temperature')} AS temperature,
          {_number('humidity')} AS humidity

@@ -42,10 +42,12 @@ def load_daily_order_fact(
 ) -> None:
     """Create the warehouse table if missing and append the day before ``run_date``.
 
+    The table is partitioned by order date, as ``reload_order_fact`` expects.
+
     An empty day appends nothing and raises no error.
     """
-    ensure_table(headers.sparkSession, table, ORDER_FACT, location=location)
-    append_by_name(daily_order_fact(headers, details, run_date, threshold), table, ORDER_FACT)
+    ensure_table(headers.sparkSession, table, ORDER_FACT, FACT_PARTITIONS, location)
+    append_by_name(daily_order_fact(headers, details, run_date, threshold), table, ORDER_FACT, FACT_PARTITIONS)
 
 
 def reload_order_fact(

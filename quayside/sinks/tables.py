@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
@@ -36,9 +38,10 @@ def ensure_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{partitioned}{located}")
 
 
-def append_by_name(rows: DataFrame, table: str, schema: T.StructType) -> None:
+def append_by_name(rows: DataFrame, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
     """Append rows matched to the table's columns by name (never by position)."""
-    conform(rows, schema).write.mode("append").saveAsTable(table)
+    writer = conform(rows, schema).write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
 
 
 def table_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -46,6 +49,18 @@ def table_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
     return conform(spark.table(table), schema)
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Let ``insertInto`` overwrite only partitions that get rows; it reads no writer option."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def replace_partitions(
     rows: DataFrame,
     table: str,
@@ -56,8 +71,8 @@ def replace_partitions(
     """Replace every partition present in ``rows``, and empty each partition in ``emptied``.
 
     Partitions with rows are replaced atomically by a dynamic partition overwrite;
-    partitions of ``emptied`` (values for ``partition_by``) are overwritten with
-    nothing. Other partitions are untouched, so running it twice equals once.
+    partitions of ``emptied`` (values for ``partition_by``) that the table has are
+    overwritten with nothing. Other partitions are untouched, so running it twice equals once.
     """
     spark = rows.sparkSession
     stored = [f for f in schema.fields if f.name not in partition_by] + [
@@ -65,10 +80,14 @@ def replace_partitions(
     ]
     ordered = conform(rows, T.StructType(stored))
     balanced = ordered.hint("rebalance", *partition_by)
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    held = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    with _dynamic_overwrite(spark):
+        balanced.write.mode("overwrite").insertInto(table)
     data_columns = [f for f in stored if f.name not in partition_by]
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_columns)
     for values in emptied:
+        if "/".join(f"{name}={value}" for name, value in zip(partition_by, values)) not in held:
+            continue
         spec = ", ".join(
             f"{name} = {_literal(value, schema[name].dataType)}" for name, value in zip(partition_by, values)
         )

@@ -28,7 +28,13 @@ CASES = [
      ("d", dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "malformed"),
     ('{"device_id":"d","timestamp":NaN}', ("d", None, None, None, None, None, None), "bad_timestamp"),
     ('{"device_id":"d","timestamp":1704067199000}', ("d", None, None, None, None, None, None), "bad_timestamp"),
-    ('{"device_id":true,"timestamp":1704067200}', ("true", dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "malformed"),
+    ('{"device_id":true,"timestamp":1704067200}', (None, dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "malformed"),
+    ('{"device_id":{"a":1},"timestamp":1704067200}', (None, dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "malformed"),
+    ('{"device_id":["x"],"timestamp":1704067200}', (None, dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "malformed"),
+    ('{"device_id":"d","timestamp":1704067200} trailing', (None,) * 7, "malformed"),
+    ('{"device_id":"d","timestamp":1704067200}{"device_id":"e"}', (None,) * 7, "malformed"),
+    ("{'device_id':'d','timestamp':1704067200}", (None,) * 7, "malformed"),
+    ('{"device_id":"} x","timestamp":1704067200}', ("} x", dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), None),
     ('{"timestamp":1704067200}', (None, dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "missing_device"),
     ("{}", (None,) * 7, "missing_device"),
     ('[{"device_id":"d"}]', (None,) * 7, "malformed"),
