@@ -31,6 +31,7 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 CONTEXT = 24  # characters that the tagger sees on either side of digits or an at sign, which all kinds hold
 AT_SIGNS = ("@", "(at)", "[at]")
+UNSURE_DIGITS = 8  # a passage with this many may hold a phone or card number
 LEAST_DIGITS = 4  # the fewest digits of an ip, card or phone number
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -122,7 +123,9 @@ def train_tagger(docs: DataFrame, max_passages: int = 1500, seed: int = 11) -> T
                 for start, end in passages:
                     if end - start <= 4 * WINDOW:
                         own = [v for k, a, b in spans if start <= a and b <= end for v in (k, a - start, b - start)]
-                        rows.append((text[start:end], own))
+                        # Long numbers that no pattern matches may still be personal data: not learnt.
+                        if own or not ("@" in text[start:end] or len(_NOT_DIGIT.sub("", text[start:end])) >= UNSURE_DIGITS):
+                            rows.append((text[start:end], own))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.list_(pa.int32()))], ["passage", "spans"]
             )

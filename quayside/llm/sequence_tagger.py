@@ -64,14 +64,16 @@ class Tagger:
 
     def _back(self, x: np.ndarray, way: str, kept: list, grad: np.ndarray, grads: dict) -> None:
         dh_next = dc_next = 0.0
+        inputs = np.empty((*x.shape, 4 * HIDDEN))
         for t in range(len(x) - 1, -1, -1):
             i, f, o, g, before, squashed, last = kept[t]
             dh = grad[t] + dh_next
             dc = dc_next + dh * o * (1 - squashed**2)
-            dz = np.concatenate([dc * g * i * (1 - i), dc * before * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g**2)], 1)
-            np.add.at(grads["in_" + way], x[t], dz)
+            dz = inputs[t] = np.concatenate([dc * g * i * (1 - i), dc * before * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g**2)], 1)
             grads["re_" + way] += last.T @ dz
             dh_next, dc_next = dz @ self.p["re_" + way].T, dc * f
+        shown = np.eye(SYMBOLS)[x.ravel()]
+        grads["in_" + way] += shown.T @ inputs.reshape(-1, 4 * HIDDEN)
 
     def gradient(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict]:
         """Mean negative log likelihood of tag paths ``y`` and its gradient."""
@@ -97,21 +99,22 @@ class Tagger:
         self._back(x[::-1], "back", back, dh[::-1, :, HIDDEN:], grads)
         return (total.sum() - gold) / n, {k: v / n for k, v in grads.items()}
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.02, seed: int = 5) -> None:
+    def fit(self, windows: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.02, seed: int = 5) -> None:
         """Adam steps over shuffled windows (count, time)."""
-        rng, step = np.random.default_rng(seed), 0
+        rng, rows = np.random.default_rng(seed), np.zeros(0, np.int64)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for epoch in range(epochs):
-            for rows in np.array_split(rng.permutation(len(windows)), max(len(windows) // batch, 1)):
-                _, grads = self.gradient(windows[rows].T, tags[rows].T)
-                step += 1
-                pace = rate * (1 - epoch / epochs) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-                for k, g in grads.items():
-                    g = np.clip(g, -5, 5)
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.001 * (g * g - second[k])
-                    self.p[k] = self.p[k] - pace * first[k] / (np.sqrt(second[k]) + 1e-8)
+        for step in range(1, steps + 1):
+            if len(rows) < batch:
+                rows = np.append(rows, rng.permutation(len(windows)))
+            own, rows = rows[:batch], rows[batch:]
+            _, grads = self.gradient(windows[own].T, tags[own].T)
+            pace = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for k, g in grads.items():
+                g = np.clip(g, -5, 5)
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.001 * (g * g - second[k])
+                self.p[k] = self.p[k] - pace * first[k] / (np.sqrt(second[k]) + 1e-8)
 
     def tag(self, passages: list[str], at_once: int = 512) -> list[np.ndarray]:
         """The tags of every character of each passage."""
