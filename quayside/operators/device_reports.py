@@ -4,8 +4,9 @@ Inputs are readings (non-NULL ``device_id`` and ``timestamp``, repeats included)
 unless a function says otherwise. Time buckets are epoch-aligned in UTC whatever
 the session time zone. Aggregations rely on Spark's partial (map-side)
 aggregation, so a device sending a large share of all messages adds work to many
-tasks rather than one; ordered per-device scans go through ``sequences``, which
-partitions them by device and day.
+tasks rather than one; ordered per-device scans first combine the readings of each
+device and second, then go through ``sequences``, which partitions them by device and
+day: at most 86,400 rows each.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quayside.functions.payload import utc_date, utc_hour_start
-from quayside.operators.sequences import CHUNK, chunked, fill_forward, trailing_window_mean, with_previous
+from quayside.operators.sequences import chunked, fill_forward, trailing_window_mean, with_previous
 
 
 def reading_stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
@@ -58,12 +59,11 @@ def device_moving_average(readings: DataFrame, seconds: int = 3600) -> DataFrame
 def _distinct_times(readings: DataFrame) -> DataFrame:
     """One row per device and distinct timestamp, with the number of readings there.
 
-    Rows are partitioned by (device, day) first, so counting per timestamp and the
-    ordered scans that follow need no further shuffle of the readings.
+    Readings are counted before they are gathered by device and day, so repeated
+    times of a busy device never meet in one task.
     """
-    return chunked(readings, "device_id", "timestamp").groupBy("device_id", CHUNK, "timestamp").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = readings.groupBy("device_id", "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    return chunked(counts, "device_id", "timestamp")
 
 
 def _gap_seconds() -> Column:
@@ -105,7 +105,7 @@ def stuck_sensor_runs(readings: DataFrame, min_duration_s: int = 3600) -> DataFr
     A timestamp is uniform when all its readings carry the same non-NULL pair; a
     run is a maximal stretch of neighbouring uniform timestamps with one pair.
     """
-    per_time = chunked(readings, "device_id", "timestamp").groupBy("device_id", CHUNK, "timestamp").agg(
+    per_time = readings.groupBy("device_id", "timestamp").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("temperature").alias("_nt"),
         F.count("humidity").alias("_nh"),
@@ -118,7 +118,7 @@ def stuck_sensor_runs(readings: DataFrame, min_duration_s: int = 3600) -> DataFr
         F.col("_h0") == F.col("_h1")
     )
     pair = F.when(uniform, F.struct(F.col("_t0").alias("temperature"), F.col("_h0").alias("humidity")))
-    times = per_time.select("device_id", CHUNK, "timestamp", "n", pair.alias("pair"))
+    times = chunked(per_time.select("device_id", "timestamp", "n", pair.alias("pair")), "device_id", "timestamp")
     times = with_previous(times, "device_id", "timestamp", ["pair"])
     starts = times.withColumn(
         "_start",

@@ -68,35 +68,40 @@ def daily_revenue_series(header_lines: DataFrame) -> DataFrame:
     return days.join(daily, "orderdate", "left").select("orderdate", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
-def daily_revenue_forecast(
-    header_lines: DataFrame, horizon_days: int = 28, history_days: int = 364
-) -> DataFrame:
+def _fading(age, half_life: float):
+    """Weight of an observation by its age: halved every ``half_life``, and never quite zero."""
+    return F.greatest(F.pow(F.lit(0.5), age.cast("double") / F.lit(float(half_life))), F.lit(1e-200))
+
+
+def daily_revenue_forecast(header_lines: DataFrame, horizon_days: int = 28, half_life_days: float = 120) -> DataFrame:
     """Forecast daily revenue for ``horizon_days`` after the last order date.
 
-    Model: a linear trend fitted by least squares over the last ``history_days``
-    days, multiplied by a day-of-week factor (mean ratio of actual to trend on that
-    weekday over the same days). The daily series (one row per day) is saved once;
-    the fit is one aggregate row.
+    Model: a linear trend fitted by weighted least squares over the whole history,
+    multiplied by a day-of-week factor (weighted mean ratio of actual to trend on that
+    weekday). A day's weight halves every ``half_life_days``, so old days fade instead
+    of being cut off. The daily series (one row per day) is saved once; the fit is one
+    aggregate row.
     """
     series = materialize(daily_revenue_series(header_lines))
     last_day = series.agg(F.max("orderdate").alias("_l")).first()["_l"]
-    recent = series.withColumn("t", F.datediff("orderdate", F.lit(last_day)).cast("double")).where(
-        F.col("t") > -history_days
+    history = series.withColumn("t", F.datediff("orderdate", F.lit(last_day)).cast("double")).withColumn(
+        "w", _fading(-F.col("t"), half_life_days)
     )
-    fit = recent.agg(
-        F.covar_pop("t", "revenue").alias("cov"),
-        F.var_pop("t").alias("var"),
-        F.avg("t").alias("mt"),
-        F.avg("revenue").alias("my"),
+    w, t, y = F.col("w"), F.col("t"), F.col("revenue")
+    sums = history.agg(
+        F.sum(w).alias("w"), F.sum(w * t).alias("t"), F.sum(w * y).alias("y"),
+        F.sum(w * t * t).alias("tt"), F.sum(w * t * y).alias("ty"),
     ).first()
-    slope = fit["cov"] / fit["var"] if fit["var"] else 0.0
-    intercept = fit["my"] - slope * fit["mt"]
-    trend = F.lit(intercept) + F.lit(slope) * F.col("t")
+    total = sums["w"] or 1.0
+    mean_t, mean_y = (sums["t"] or 0.0) / total, (sums["y"] or 0.0) / total
+    spread = (sums["tt"] or 0.0) / total - mean_t**2
+    slope = ((sums["ty"] or 0.0) / total - mean_t * mean_y) / spread if spread > 0 else 0.0
+    trend = F.lit(mean_y - slope * mean_t) + F.lit(slope) * F.col("t")
     factors = (
-        recent.withColumn("trend", trend)
+        history.withColumn("trend", trend)
         .where(F.col("trend") > 0)
         .groupBy(F.weekday("orderdate").alias("_wd"))
-        .agg(F.avg(F.col("revenue") / F.col("trend")).alias("weekday_factor"))
+        .agg((F.sum(w * y / F.col("trend")) / F.sum(w)).alias("weekday_factor"))
     )
     future = (
         series.sparkSession.range(1, horizon_days + 1)
@@ -120,52 +125,78 @@ def _hour_of_day(ts: str = "timestamp"):
     return (F.floor(F.unix_seconds(ts) / 3600) % 24).cast("int")
 
 
-def fit_reading_baselines(readings: DataFrame, min_readings: int = 30, accuracy: int = 1000) -> DataFrame:
-    """Robust per device and UTC hour-of-day baselines: median and MAD of both measures.
+MEASURES = ("temperature", "humidity")
+QUARTILES = (0.25, 0.5, 0.75)
+# The quartiles of a normal distribution lie this many standard deviations apart.
+NORMAL_QUARTILE_SPAN = 1.349
 
-    Rows: one per device and hour of day (``hour`` -1 holds the whole-device
-    baseline used where an hour has fewer than ``min_readings`` readings).
-    """
-    tagged = readings.withColumn("hour", _hour_of_day())
-    both = tagged.unionByName(tagged.withColumn("hour", F.lit(-1)))
-    medians = both.groupBy("device_id", "hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("temperature", 0.5, accuracy).alias("temp_median"),
-        F.percentile_approx("humidity", 0.5, accuracy).alias("hum_median"),
-    )
-    deviations = both.join(medians, ["device_id", "hour"]).groupBy("device_id", "hour").agg(
-        F.percentile_approx(F.abs(F.col("temperature") - F.col("temp_median")), 0.5, accuracy).alias("temp_mad"),
-        F.percentile_approx(F.abs(F.col("humidity") - F.col("hum_median")), 0.5, accuracy).alias("hum_mad"),
+
+def _centre_and_spread(sketch: str, count: str, prefix: str) -> list:
+    """Median and a robust standard deviation (from the quartiles) of a quantile sketch."""
+    quartiles = F.when(
+        F.col(count) > 0, F.kll_sketch_get_quantile_double(F.col(sketch), F.array(*[F.lit(q) for q in QUARTILES]))
     )
-    model = medians.join(deviations, ["device_id", "hour"])
-    return model.where((F.col("n") >= min_readings) | (F.col("hour") == -1))
+    return [
+        quartiles[1].alias(f"{prefix}_centre"),
+        ((quartiles[2] - quartiles[0]) / F.lit(NORMAL_QUARTILE_SPAN)).alias(f"{prefix}_spread"),
+    ]
 
 
-def score_readings(readings: DataFrame, baselines: DataFrame, threshold: float = 4.0, mad_floor: float = 0.05) -> DataFrame:
-    """Robust z-scores of each reading against its device-hour (else device) baseline.
+def fit_reading_baselines(readings: DataFrame, prior_readings: float = 30, sketch_size: int = 400) -> DataFrame:
+    """Robust centre and spread of both measures per device and UTC hour of the day.
 
-    ``score = |x - median| / (1.4826 * max(MAD, mad_floor))`` per measure; the
-    anomaly score is the larger of the two, and ``is_anomaly`` marks scores above
-    ``threshold``. Readings of devices without a baseline get NULL scores.
+    Readings are read once, into a quantile sketch of fixed size per device, hour and
+    measure; the sketches of a device's hours merge into the device's own. An hour's
+    baseline is the weighted mean of the hour's figures and the device's: with ``n``
+    readings the hour weighs ``n / (n + prior_readings)``, so a sparse hour leans on
+    the device and a full one on itself. Every device seen gets all 24 hours. A
+    measure that a device never sent has a NULL baseline.
     """
-    hourly = baselines.where(F.col("hour") >= 0)
-    overall = baselines.where(F.col("hour") == -1).drop("hour")
-    b_cols = ["temp_median", "hum_median", "temp_mad", "hum_mad"]
-    tagged = readings.withColumn("hour", _hour_of_day())
-    joined = tagged.join(hourly.select("device_id", "hour", *b_cols), ["device_id", "hour"], "left").join(
-        overall.select("device_id", *[F.col(c).alias(f"_d_{c}") for c in b_cols]), "device_id", "left"
+    hours = readings.groupBy("device_id", _hour_of_day().alias("hour")).agg(
+        *[F.count(m).alias(f"_n_{m}") for m in MEASURES],
+        *[F.kll_sketch_agg_double(m, F.lit(sketch_size)).alias(f"_s_{m}") for m in MEASURES],
+    )
+    devices = hours.groupBy("device_id").agg(
+        *[F.sum(f"_n_{m}").alias(f"_n_{m}") for m in MEASURES],
+        *[F.kll_merge_agg_double(f"_s_{m}", F.lit(sketch_size)).alias(f"_s_{m}") for m in MEASURES],
+    )
+    by_hour = hours.select(
+        "device_id", "hour", *[f"_n_{m}" for m in MEASURES],
+        *[c for m in MEASURES for c in _centre_and_spread(f"_s_{m}", f"_n_{m}", f"_h_{m}")],
+    )
+    by_device = devices.select(
+        "device_id", *[c for m in MEASURES for c in _centre_and_spread(f"_s_{m}", f"_n_{m}", f"_d_{m}")],
+        F.explode(F.array(*[F.lit(h) for h in HOURS])).alias("hour"),
     )
-    use_hour = F.col("temp_median").isNotNull() | F.col("hum_median").isNotNull()
-
-    def pick(c: str):
-        return F.when(use_hour, F.col(c)).otherwise(F.col(f"_d_{c}"))
 
-    def z(x: str, med: str, mad: str):
-        return F.abs(F.col(x) - pick(med)) / (F.lit(1.4826) * F.greatest(pick(mad), F.lit(mad_floor)))
+    def blended(measure: str, figure: str):
+        n = F.coalesce(F.col(f"_n_{measure}"), F.lit(0)).cast("double")
+        weight = n / (n + F.lit(float(prior_readings)))
+        device = F.col(f"_d_{measure}_{figure}")
+        hour = F.coalesce(F.col(f"_h_{measure}_{figure}"), device)
+        return (weight * hour + (1 - weight) * device).alias(f"{measure}_{figure}")
 
-    scored = joined.withColumn("temp_score", z("temperature", "temp_median", "temp_mad")).withColumn(
-        "hum_score", z("humidity", "hum_median", "hum_mad")
+    return by_device.join(by_hour, ["device_id", "hour"], "left").select(
+        "device_id", "hour", *[blended(m, f) for m in MEASURES for f in ("centre", "spread")]
     )
+
+
+def score_readings(
+    readings: DataFrame, baselines: DataFrame, threshold: float = 4.0, spread_floor: float = 0.075
+) -> DataFrame:
+    """Robust z-scores of each reading against its device's baseline for that hour of the day.
+
+    ``score = |x - centre| / max(spread, spread_floor)`` per measure; the anomaly score
+    is the larger of the two, and ``is_anomaly`` marks scores above ``threshold``.
+    Readings of devices without a baseline get NULL scores.
+    """
+    joined = readings.withColumn("hour", _hour_of_day()).join(baselines, ["device_id", "hour"], "left")
+
+    def z(measure: str):
+        spread = F.greatest(F.col(f"{measure}_spread"), F.lit(spread_floor))
+        return F.abs(F.col(measure) - F.col(f"{measure}_centre")) / spread
+
+    scored = joined.withColumn("temp_score", z("temperature")).withColumn("hum_score", z("humidity"))
     score = F.greatest("temp_score", "hum_score")
     return scored.select(
         "device_id", "timestamp", "temperature", "humidity", "temp_score", "hum_score",
@@ -175,13 +206,10 @@ def score_readings(readings: DataFrame, baselines: DataFrame, threshold: float =
 
 def device_anomaly_model(readings: DataFrame, score_days: int = 7, threshold: float = 4.0) -> DataFrame:
     """Fit baselines on all but the last ``score_days`` days and score the readings of those days."""
-    readings = materialize(readings)
-    cutoff = readings.agg(
-        F.timestamp_seconds(F.unix_seconds(F.max("timestamp")) - score_days * 86400).alias("_c")
-    ).scalar()
-    marked = readings.withColumn("_cutoff", cutoff)
-    history = marked.where(F.col("timestamp") < F.col("_cutoff")).drop("_cutoff")
-    recent = marked.where(F.col("timestamp") >= F.col("_cutoff")).drop("_cutoff")
+    newest = readings.agg(F.max("timestamp").alias("_newest")).first()["_newest"]
+    cutoff = F.timestamp_seconds(F.unix_seconds(F.lit(newest).cast("timestamp")) - score_days * 86400)
+    history = readings.where(F.col("timestamp") < cutoff)
+    recent = readings.where(F.col("timestamp") >= cutoff)
     return score_readings(recent, fit_reading_baselines(history), threshold)
 
 
@@ -218,39 +246,43 @@ def device_hourly_temperature(readings: DataFrame) -> DataFrame:
     ).agg(F.avg("temperature").alias("temp_mean"))
 
 
-def device_temperature_forecast(readings: DataFrame, horizon_hours: int = 24, history_days: int = 7) -> DataFrame:
+def device_temperature_forecast(
+    readings: DataFrame, horizon_hours: int = 24, cycle_half_life_h: float = 72, level_half_life_h: float = 12
+) -> DataFrame:
     """Forecast each device's hourly mean temperature for the ``horizon_hours`` after its last hour.
 
-    Model: the device's mean at each hour of the day over its last
-    ``history_days`` days (the daily cycle), shifted by how far its last 24 hours
-    ran above or below that cycle (the current level).
+    Model: the device's mean at each hour of the day (the daily cycle), shifted by how
+    far it lately ran above or below that cycle (the current level). Both are weighted
+    means over the whole history, with weights that halve every ``cycle_half_life_h``
+    and ``level_half_life_h`` hours of age. An hour of the day never seen takes the
+    device's mean.
     """
-    # Device-hour means are read by five branches below: save them once.
+    # Device-hour means are read by several branches below: save them once.
     hourly = materialize(device_hourly_temperature(readings))
     last = hourly.groupBy("device_id").agg(F.max("hour_start").alias("_last"))
-    recent = hourly.join(last, "device_id").withColumn(
-        "_age_h", ((F.unix_seconds("_last") - F.unix_seconds("hour_start")) / 3600).cast("int")
-    ).where(F.col("_age_h") < history_days * 24).withColumn("hour", _hour_of_day("hour_start"))
-    cycle = recent.groupBy("device_id", "hour").agg(F.avg("temp_mean").alias("cycle"))
-    day = recent.where(F.col("_age_h") < 24).join(cycle, ["device_id", "hour"])
-    level = day.groupBy("device_id").agg(
-        F.avg(F.col("temp_mean") - F.col("cycle")).alias("level_shift"), F.count(F.lit(1)).alias("_n24")
+    age = (F.unix_seconds("_last") - F.unix_seconds("hour_start")) / F.lit(3600)
+    aged = hourly.join(last, "device_id").select(
+        "device_id", "temp_mean", _hour_of_day("hour_start").alias("hour"),
+        _fading(age, cycle_half_life_h).alias("_w"), _fading(age, level_half_life_h).alias("_v"),
     )
-    history = recent.groupBy("device_id").agg(F.count(F.lit(1)).alias("history_hours"))
-    steps = last.select(
-        "device_id",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("_step"),
-        "_last",
-    ).withColumn("hour_start", F.timestamp_seconds(F.unix_seconds("_last") + F.col("_step") * 3600))
-    steps = steps.withColumn("hour", _hour_of_day("hour_start"))
-    device_mean = recent.groupBy("device_id").agg(F.avg("temp_mean").alias("_mean"))
-    out = (
-        steps.join(cycle, ["device_id", "hour"], "left")
-        .join(level, "device_id", "left")
-        .join(device_mean, "device_id", "left")
-        .join(history, "device_id", "left")
+    # At most 24 rows per device from here on.
+    by_hour = aged.groupBy("device_id", "hour").agg(
+        (F.sum(F.col("_w") * F.col("temp_mean")) / F.sum("_w")).alias("cycle"),
+        F.sum("_w").alias("_w"),
+        F.sum(F.col("_v") * F.col("temp_mean")).alias("_recent"),
+        F.sum("_v").alias("_v"),
+        F.count(F.lit(1)).alias("_hours"),
+    )
+    device = by_hour.groupBy("device_id").agg(
+        (F.sum(F.col("_w") * F.col("cycle")) / F.sum("_w")).alias("_mean"),
+        (F.sum(F.col("_recent") - F.col("_v") * F.col("cycle")) / F.sum("_v")).alias("_shift"),
+        F.sum("_hours").alias("history_hours"),
     )
-    forecast = F.coalesce(F.col("cycle"), F.col("_mean")) + F.coalesce(F.col("level_shift"), F.lit(0.0))
+    steps = last.select(
+        "device_id", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("_step")
+    ).select("device_id", F.timestamp_seconds(F.unix_seconds("_last") + F.col("_step") * 3600).alias("hour_start"))
+    out = steps.withColumn("hour", _hour_of_day("hour_start")).join(
+        by_hour.select("device_id", "hour", "cycle"), ["device_id", "hour"], "left"
+    ).join(device, "device_id")
+    forecast = F.coalesce(F.col("cycle"), F.col("_mean")) + F.col("_shift")
     return out.select("device_id", "hour_start", forecast.alias("temp_forecast"), "history_hours")
-
-
