@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from quayside.functions.payload import encode_reading
 from quayside.operators.device_reports import archive_partition_counts as count_partitions
 from quayside.operators.messages import split_payloads
+from quayside.operators.orders import fact_lines
 from quayside.operators.readings import sensor_readings
 from quayside.plans import archive, order_load
 from quayside.schemas import ORDER_FACT, SENSOR_READINGS
@@ -62,6 +63,13 @@ def order_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_load.read_order_fact(spark, path)
 
 
+def order_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every fact line as JSON text; return the files read back."""
+    path = os.path.join(run_dir(spark, "order_fact_export"), "order_fact")
+    order_load.export_order_fact(fact_lines(read_order_headers(spark, data_dir), read_order_details(spark, data_dir)), path)
+    return order_load.read_exported_order_fact(spark, path)
+
+
 def order_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split headers into clean and quarantined tables; return the quarantine."""
     base = run_dir(spark, "order_header_validation")

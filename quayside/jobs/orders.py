@@ -11,12 +11,10 @@ from quayside.operators import order_quality as oq
 from quayside.operators import models
 from quayside.operators import orders as ops
 from quayside.operators import sales_reports as sales
+from quayside.operators.spellings import standardize_spellings
 from quayside.session import materialize
 from quayside.sources.tables import read_order_details, read_order_headers
 
-# The day whose load the daily job demonstrates: it loads the orders of 2024-02-29.
-DEFAULT_RUN_DATE = "2024-03-01"
-
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_order_headers(spark, data_dir), read_order_details(spark, data_dir)
@@ -30,9 +28,9 @@ def order_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All fact lines over every valid order date."""
-    return ops.fact_lines(*_tables(spark, data_dir))
+def order_fact_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fact lines, with one standard spelling per name and category."""
+    return standardize_spellings(ops.fact_lines(*_tables(spark, data_dir)))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +152,7 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_churn_risk(read_order_headers(spark, data_dir))
+
+
+def customer_state_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_state_migration(read_order_headers(spark, data_dir))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import device_reports as dev
 from quayside.operators import messages as msg
 from quayside.operators import models
 from quayside.operators import readings as rd
+from quayside.session import run_dir
 from quayside.sources.tables import read_sensor_messages, read_topic_messages
 
 
@@ -123,3 +126,15 @@ def device_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_humidity_comfort_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return dev.device_humidity_comfort_hours(readings(spark, data_dir))
+
+
+def device_hourly_gapfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dev.device_hourly_gapfill(readings(spark, data_dir))
+
+
+def device_maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults per device; the readings are parsed once and stored for the parts of the report."""
+    path = os.path.join(run_dir(spark, "device_maintenance_report"), "readings")
+    lagged = msg.readings_with_lag(read_topic_messages(spark, data_dir))
+    lagged.select("device_id", "timestamp", "temperature", "humidity", "lag_s").write.parquet(path)
+    return dev.device_maintenance_report(spark.read.parquet(path))

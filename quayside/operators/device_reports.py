@@ -337,3 +337,65 @@ def device_humidity_comfort_hours(
     )
     share = F.when(F.col("hours_measured") > 0, F.col("comfort_hours") / F.col("hours_measured"))
     return daily.withColumn("comfort_share", share)
+
+
+def device_hourly_gapfill(readings: DataFrame, max_gap_h: int = 48) -> DataFrame:
+    """Hourly mean temperature and humidity per device, with missing hours interpolated.
+
+    Hours between two reported ones at most ``max_gap_h`` apart are added with 0 readings.
+    An hour without a mean of a measure takes the straight line between the nearest hours
+    that have one, if those are at most ``max_gap_h`` apart, else NULL. The windows run
+    over one row per device and hour, so their size grows with the time covered and not
+    with the readings.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    hours = readings.groupBy("device_id", hour.alias("_h")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity")
+    )
+    onward = Window.partitionBy("device_id").orderBy("_h")
+    back = Window.partitionBy("device_id").orderBy(F.col("_h").desc())
+    earlier, later = onward.rowsBetween(Window.unboundedPreceding, 0), back.rowsBetween(Window.unboundedPreceding, -1)
+    measures = ("temperature", "humidity")
+
+    def known(measure: str) -> Column:
+        return F.when(F.col(measure).isNotNull(), F.struct(F.col("_h").alias("h"), F.col(measure).alias("v")))
+
+    framed = hours.select(
+        "*",
+        F.lead("_h").over(onward).alias("_next"),
+        *[F.last(known(m), ignorenulls=True).over(earlier).alias(f"_from_{m}") for m in measures],
+        *[F.last(known(m), ignorenulls=True).over(later).alias(f"_to_{m}") for m in measures],
+    )
+    last_filled = F.when(F.col("_next") - F.col("_h") <= max_gap_h, F.col("_next") - 1).otherwise(F.col("_h"))
+    filled = framed.withColumn("_at", F.explode(F.sequence("_h", last_filled)))
+    reported = F.col("_at") == F.col("_h")
+
+    def value(measure: str) -> Column:
+        start, end = F.col(f"_from_{measure}"), F.col(f"_to_{measure}")
+        line = start["v"] + (end["v"] - start["v"]) * (F.col("_at") - start["h"]) / (end["h"] - start["h"])
+        own = F.when(reported, F.col(measure))
+        return F.coalesce(own, F.when(end["h"] - start["h"] <= max_gap_h, line)).alias(measure)
+
+    return filled.select(
+        "device_id", F.timestamp_seconds(F.col("_at") * 3600).alias("hour_start"),
+        F.when(reported, F.col("readings")).otherwise(0).alias("readings"), *[value(m) for m in measures],
+    )
+
+
+def device_maintenance_report(lagged: DataFrame, late_after_s: float = 60.0) -> DataFrame:
+    """One row per device: silences, stuck time, temperature spikes, incomplete and late readings.
+
+    ``lagged`` are readings with their broker lag ``lag_s``; several parts of the report
+    read them, so pass rows that are stored. Faults a device doesn't have count 0.
+    """
+    health = device_reporting_health(lagged).select("device_id", "readings", "longest_gap_s", "gaps")
+    duration = F.unix_seconds("run_end") - F.unix_seconds("run_start")
+    stuck = stuck_sensor_runs(lagged).groupBy("device_id").agg(F.sum(duration).alias("stuck_s"))
+    outliers = reading_outliers(lagged).groupBy("device_id").agg(F.count(F.lit(1)).alias("outliers"))
+    counts = lagged.groupBy("device_id").agg(
+        F.count_if(F.col("temperature").isNull() | F.col("humidity").isNull()).alias("incomplete"),
+        F.count_if(F.col("lag_s") > late_after_s).alias("late"),
+    )
+    joined = health.join(stuck, "device_id", "left").join(outliers, "device_id", "left").join(counts, "device_id", "left")
+    faults = ("stuck_s", "outliers", "incomplete", "late")
+    return joined.select(*health.columns, *[F.coalesce(f, F.lit(0)).cast("bigint").alias(f) for f in faults])

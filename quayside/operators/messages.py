@@ -64,7 +64,7 @@ def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def _with_lag(messages: DataFrame) -> DataFrame:
+def readings_with_lag(messages: DataFrame) -> DataFrame:
     """Reading messages with broker lag in seconds (broker time minus the JSON timestamp)."""
     staged = with_payload(messages).withColumn("_event_s", F.col(PAYLOAD_COLUMN)["timestamp"])
     typed = typed_readings(
@@ -77,7 +77,7 @@ def _with_lag(messages: DataFrame) -> DataFrame:
 
 def ingest_lag_by_device(messages: DataFrame, late_after_s: float = 60.0) -> DataFrame:
     """Per device: messages, mean and maximum broker lag, and late and early arrivals."""
-    lagged = _with_lag(messages)
+    lagged = readings_with_lag(messages)
     return lagged.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("lag_s").alias("avg_lag_s"),
@@ -89,7 +89,7 @@ def ingest_lag_by_device(messages: DataFrame, late_after_s: float = 60.0) -> Dat
 
 def late_readings(messages: DataFrame, max_lag_s: float = 3600.0) -> DataFrame:
     """Reading messages that reached the broker more than ``max_lag_s`` after they were taken."""
-    lagged = _with_lag(messages)
+    lagged = readings_with_lag(messages)
     return lagged.where(F.col("lag_s") > max_lag_s).select(
         "partition", "offset", "device_id", "timestamp", "broker_time", "lag_s"
     )

@@ -206,8 +206,8 @@ def score_readings(
 
 def device_anomaly_model(readings: DataFrame, score_days: int = 7, threshold: float = 4.0) -> DataFrame:
     """Fit baselines on all but the last ``score_days`` days and score the readings of those days."""
-    newest = readings.agg(F.max("timestamp").alias("_newest")).first()["_newest"]
-    cutoff = F.timestamp_seconds(F.unix_seconds(F.lit(newest).cast("timestamp")) - score_days * 86400)
+    newest_s = readings.agg(F.max(F.unix_seconds("timestamp")).alias("_s")).first()["_s"]
+    cutoff = F.timestamp_seconds(F.lit(newest_s).cast("bigint") - score_days * 86400)
     history = readings.where(F.col("timestamp") < cutoff)
     recent = readings.where(F.col("timestamp") >= cutoff)
     return score_readings(recent, fit_reading_baselines(history), threshold)

@@ -137,7 +137,9 @@ FACT_FIELDS = [f.name for f in ORDER_FACT.fields]
 def _day_measures(fact: DataFrame, prefix: str) -> DataFrame:
     # The fingerprint sums a 64-bit hash of every line as an exact decimal: equal
     # per-day multisets of lines give equal sums, and the order of rows does not matter.
-    fingerprint = F.sum(F.xxhash64(*FACT_FIELDS).cast("decimal(38,0)"))
+    # The hash passes over NULLs, so which fields are NULL is hashed as well.
+    nulls = F.array(*[F.col(c).isNull() for c in FACT_FIELDS])
+    fingerprint = F.sum(F.xxhash64(*FACT_FIELDS, nulls).cast("decimal(38,0)"))
     return fact.groupBy("orderdate").agg(
         F.count(F.lit(1)).alias(f"{prefix}_lines"),
         F.countDistinct("orderid").alias(f"{prefix}_orders"),

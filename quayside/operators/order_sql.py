@@ -55,6 +55,10 @@ SELECT {_FACT_COLUMNS}
 FROM fact"""
 
 
+ORDER_FACT_EXPORT_SQL = f"""
+SELECT * REPLACE (strftime(orderdate, '%Y-%m-%d') AS orderdate) FROM ({ORDER_FACT_HISTORY_SQL})"""
+
+
 def daily_order_fact_sql(run_date: str) -> str:
     """Fact rows of orders dated the day before ``run_date`` (ISO text)."""
     return f"""

@@ -39,11 +39,6 @@ def count_strictly_below(df: DataFrame, value: str, out: str, buckets: int = 64)
     return df.join(counted, value, "left")
 
 
-def negate(c: Column) -> Column:
-    """Reverse an order, so that "strictly below" reads "strictly above"."""
-    return -c
-
-
 def count_strictly_below_each(
     df: DataFrame, key: str, measures: dict[str, Column], buckets: int = 64
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from quayside.functions.dates import month_of, year_of
 from quayside.operators.orders import HIGH_VALUE, detail_sums, valid_headers
 from quayside.operators.ranking import count_strictly_below_each
+from quayside.operators.sequences import CHUNK, with_previous
 from quayside.session import materialize
 
 MONEY = "decimal(38,2)"
@@ -271,6 +272,28 @@ def customer_rfm_scores(header_lines: DataFrame, bands: int = 5) -> DataFrame:
     )
 
 
+def customer_state_migration(headers: DataFrame) -> DataFrame:
+    """Orders delivered to another state than the same customer's order before, with both states.
+
+    An order is a distinct customer name, order number and date. Orders whose header rows
+    name no state, or several, don't tell where they went and are passed over. Orders
+    follow each other by date, then order number. The ordered scan runs per customer and
+    day, so an account that places a large share of all orders is spread over tasks.
+    """
+    named = valid_headers(headers).where(F.col("customername").isNotNull())
+    orders = named.groupBy("customername", "orderid", "orderdate").agg(
+        F.min("state").alias("to_state"), F.max("state").alias("_other")
+    )
+    placed = orders.where(F.col("to_state") == F.col("_other")).select(
+        "customername", F.struct("orderdate", "orderid").alias("at"), "to_state", F.col("orderdate").alias(CHUNK)
+    )
+    moves = with_previous(placed, "customername", "at", ["to_state"]).where(F.col("prev_to_state") != F.col("to_state"))
+    return moves.select(
+        "customername", "at.orderid", "at.orderdate", F.col("prev_to_state").alias("from_state"), "to_state",
+        month_of("at.orderdate").alias("month"), year_of("at.orderdate").alias("year"),
+    )
+
+
 def customer_churn_risk(headers: DataFrame, lapsing: float = 1.0, at_risk: float = 2.0) -> DataFrame:
     """Per customer name: time since the last order relative to the usual reorder interval.
 

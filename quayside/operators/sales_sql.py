@@ -191,3 +191,15 @@ SELECT *, CAST(days_since_last AS DOUBLE) / avg_reorder_days AS overdue_ratio,
             WHEN CAST(days_since_last AS DOUBLE) / avg_reorder_days >= 1.0 THEN 'lapsing'
             ELSE 'active' END AS risk
 FROM scored"""
+
+CUSTOMER_STATE_MIGRATION_SQL = f"""
+WITH {PARSED_HEADERS_CTE},
+placed AS (
+  SELECT customername, orderid, orderdate, min(state) AS state
+  FROM parsed WHERE orderid IS NOT NULL AND customername IS NOT NULL AND orderdate IS NOT NULL
+  GROUP BY customername, orderid, orderdate HAVING count(DISTINCT state) = 1
+),
+steps AS (SELECT *, lag(state) OVER (PARTITION BY customername ORDER BY orderdate, orderid) AS from_state FROM placed)
+SELECT customername, orderid, orderdate, from_state, state AS to_state,
+       CAST(month(orderdate) AS BIGINT) AS month, CAST(year(orderdate) AS BIGINT) AS year
+FROM steps WHERE from_state <> state"""

@@ -303,3 +303,44 @@ SELECT device_id, CAST(to_timestamp(h * 3600) AT TIME ZONE 'UTC' AS DATE) AS day
             THEN CAST(count(*) FILTER (WHERE t BETWEEN 18 AND 24 AND hu BETWEEN 30 AND 60) AS DOUBLE)
                  / count(*) FILTER (WHERE t IS NOT NULL AND hu IS NOT NULL) END AS comfort_share
 FROM hourly GROUP BY 1, 2"""
+
+DEVICE_HOURLY_GAPFILL_SQL = f"""
+WITH {SENSOR_ROWS_CTES},
+hours AS (
+  SELECT device_id, CAST(floor(epoch("timestamp") / 3600) AS BIGINT) AS h, count(*) AS n,
+         avg(temperature) AS t, avg(humidity) AS u
+  FROM readings GROUP BY 1, 2
+),
+spans AS (SELECT *, lead(h) OVER (PARTITION BY device_id ORDER BY h) AS nh FROM hours),
+grid AS (SELECT device_id, unnest(range(h, CASE WHEN nh - h <= 48 THEN nh ELSE h + 1 END)) AS h FROM spans),
+near AS (
+  SELECT g.device_id, g.h,
+    max(k.h) FILTER (WHERE k.h <= g.h AND k.t IS NOT NULL) AS t0, min(k.h) FILTER (WHERE k.h >= g.h AND k.t IS NOT NULL) AS t1,
+    max(k.h) FILTER (WHERE k.h <= g.h AND k.u IS NOT NULL) AS u0, min(k.h) FILTER (WHERE k.h >= g.h AND k.u IS NOT NULL) AS u1
+  FROM grid g JOIN hours k ON k.device_id = g.device_id GROUP BY 1, 2
+)
+SELECT x.device_id, to_timestamp(x.h * 3600) AS hour_start, coalesce(o.n, 0) AS readings,
+  CASE WHEN t1 = t0 THEN a.t WHEN t1 - t0 <= 48 THEN a.t + (b.t - a.t) * (x.h - t0) / (t1 - t0) END AS temperature,
+  CASE WHEN u1 = u0 THEN c.u WHEN u1 - u0 <= 48 THEN c.u + (d.u - c.u) * (x.h - u0) / (u1 - u0) END AS humidity
+FROM near x
+LEFT JOIN hours o ON o.device_id = x.device_id AND o.h = x.h
+LEFT JOIN hours a ON a.device_id = x.device_id AND a.h = t0
+LEFT JOIN hours b ON b.device_id = x.device_id AND b.h = t1
+LEFT JOIN hours c ON c.device_id = x.device_id AND c.h = u0
+LEFT JOIN hours d ON d.device_id = x.device_id AND d.h = u1"""
+
+DEVICE_MAINTENANCE_REPORT_SQL = f"""
+WITH health AS ({DEVICE_REPORTING_HEALTH_SQL}),
+stuck AS (
+  SELECT device_id, sum(epoch(run_end) - epoch(run_start)) AS s FROM ({STUCK_SENSOR_RUNS_SQL}) GROUP BY device_id
+),
+spikes AS (SELECT device_id, count(*) AS n FROM ({READING_OUTLIERS_SQL}) GROUP BY device_id),
+lag AS ({INGEST_LAG_BY_DEVICE_SQL}),
+partial AS (
+  WITH {SENSOR_ROWS_CTES}
+  SELECT device_id, count(*) FILTER (WHERE temperature IS NULL OR humidity IS NULL) AS n FROM readings GROUP BY device_id
+)
+SELECT device_id, h.readings, h.longest_gap_s, h.gaps, CAST(coalesce(s.s, 0) AS BIGINT) AS stuck_s,
+       coalesce(k.n, 0) AS outliers, p.n AS incomplete, l.late
+FROM health h LEFT JOIN stuck s USING (device_id) LEFT JOIN spikes k USING (device_id)
+JOIN lag l USING (device_id) JOIN partial p USING (device_id)"""

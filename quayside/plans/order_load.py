@@ -4,6 +4,8 @@
   append it (a rerun appends the day again, as a plain append does).
 * ``reload_order_fact``: replace exactly the days of a date range, emptying days
   that now have no orders, so that rerunning changes nothing.
+* ``repair_order_fact``: find the days that differ from the sources and replace only those.
+* ``export_order_fact``: the fact rows as JSON lines with ISO dates, for other systems.
 * ``write_order_fact_history``: the whole table in one job, partitioned by day.
 * ``audit_order_fact``: compare each loaded day with a fresh rebuild from the sources.
 
@@ -14,9 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from quayside.functions.dates import parse_order_date
+from quayside.functions.dates import iso_date_text, parse_order_date
 from quayside.operators.order_quality import order_fact_day_audit, validate_details, validate_headers
 from quayside.operators.orders import HIGH_VALUE_THRESHOLD, daily_order_fact, fact_lines, order_fact_for_dates
 from quayside.schemas import ORDER_FACT, conform
@@ -27,6 +29,7 @@ from quayside.sinks.tables import (
     distinct_values,
     ensure_table,
     replace_partitions,
+    table_rows,
 )
 
 FACT_PARTITIONS = ("orderdate",)
@@ -97,6 +100,51 @@ def audit_order_fact(
     return order_fact_day_audit(in_range, rebuilt)
 
 
+def repair_order_fact(
+    headers: DataFrame,
+    details: DataFrame,
+    table: str,
+    location: str | None = None,
+    threshold: float = HIGH_VALUE_THRESHOLD,
+) -> list[dt.date]:
+    """Make the fact table equal to a rebuild from the sources; returns the days rewritten.
+
+    Missing days are loaded, wrong ones replaced, and days without source rows emptied.
+    Right days are not written, so a second run changes nothing. Only the list of
+    wrong days, at most one entry per calendar day, comes to the driver.
+    """
+    spark = headers.sparkSession
+    ensure_table(spark, table, ORDER_FACT, FACT_PARTITIONS, location)
+    rebuilt = fact_lines(headers, details, threshold)
+    audit = order_fact_day_audit(table_rows(spark, table, ORDER_FACT), rebuilt).where(F.col("status") != "ok")
+    status = {r["orderdate"]: r["status"] for r in audit.select("orderdate", "status").collect()}
+    if status:
+        emptied = [(day,) for day, found in status.items() if found == "unexpected"]
+        wrong = rebuilt.where(F.col("orderdate").isin(list(status)))
+        replace_partitions(wrong, table, ORDER_FACT, FACT_PARTITIONS, emptied)
+    return sorted(status)
+
+
+EXPORTED_FACT = T.StructType(
+    [T.StructField(f.name, T.StringType() if f.name == "orderdate" else f.dataType) for f in ORDER_FACT.fields]
+)
+
+
+def export_order_fact(fact: DataFrame, path: str) -> None:
+    """Write fact rows as text, one JSON object a line, with order dates as ``YYYY-MM-DD``.
+
+    JSON keeps what delimited text loses: NULL and empty text differ, line breaks and
+    quotes are escaped, and decimals are written with all their digits.
+    """
+    dated = conform(fact, ORDER_FACT).withColumn("orderdate", iso_date_text("orderdate"))
+    dated.write.option("ignoreNullFields", "false").json(path)
+
+
+def read_exported_order_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by ``export_order_fact``, order dates left as text."""
+    return spark.read.schema(EXPORTED_FACT).option("mode", "FAILFAST").json(path)
+
+
 def write_order_fact_history(
     headers: DataFrame, details: DataFrame, path: str, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.payload import encode_reading, typed_readings
 from quayside.operators import device_reports, sales_reports
 from quayside.operators.orders import header_lines
+from quayside.operators.spellings import standardize_spellings
 from quayside.plans import archive, order_load
 from quayside.schemas import ORDER_FACT
 from quayside.sinks.tables import table_rows
@@ -61,6 +62,34 @@ def test_reprocessing_keeps_other_days_and_undated_rows(spark):
         assert sorted(r[0] for r in spark.table(table).select("device_id").collect()) == ["d0", "d1", "d3"]
 
 
+def test_repair_rewrites_exactly_the_days_that_differ(spark, orders):
+    headers, details = orders
+    table = f"repair_{uuid.uuid4().hex[:8]}.fact"
+    for run_date in ("2024-01-02", "2024-01-03", "2024-01-03", "2024-01-04"):
+        order_load.load_daily_order_fact(headers, details, run_date, table)
+    # Since then one order has left the source, and another has lost its state.
+    moved = F.when(F.col("orderid") != "SO0", F.col("state"))
+    present = headers.where("orderid <> 'SO2'").withColumn("state", moved)
+    wrong = [dt.date(2024, 1, d) for d in (1, 2, 3, 5)]
+    assert order_load.repair_order_fact(present, details, table) == wrong
+    assert _days(spark, table) == {"2024-01-01": 1, "2024-01-02": 1, "2024-01-05": 1}
+    assert order_load.repair_order_fact(present, details, table) == []
+    order_load.load_daily_order_fact(headers, details, "2024-01-04", table)
+    assert order_load.repair_order_fact(headers, details, table) == [dt.date(2024, 1, 1)]
+
+
+def test_each_name_takes_its_commonest_spelling(spark):
+    # Made-up names: case, inner blanks and a decomposed accent tell the spellings apart.
+    names = ["Zo\u00eb  Lee", "Zoe\u0308 lee", "Zoe\u0308 lee", "ann", "Ann", None, "", "Bo"]
+    rows = spark.createDataFrame([(i, n, "X") for i, n in enumerate(names)], "id int, state string, city string")
+    once = standardize_spellings(rows, ("state", "city"))
+    assert once.columns == rows.columns
+    expected = ["Zoe\u0308 lee"] * 3 + ["Ann", "Ann", None, "", "Bo"]
+    assert [r["state"] for r in once.orderBy("id").collect()] == expected
+    again = standardize_spellings(once, ("state", "city"))
+    assert again.orderBy("id").collect() == once.orderBy("id").collect()
+
+
 def test_recency_counts_from_the_newest_order_even_without_a_name(spark, orders):
     headers, details = orders
     newer = spark.createDataFrame([("SO9", "2024-01-14", None, "S", "C")], headers.schema)
