@@ -5,54 +5,48 @@ are vectorized pandas UDFs. Callers apply them to distinct values only, after an
 aggregation, so the Python work is proportional to the number of distinct
 spellings rather than to the number of rows.
 
-The UDF bodies are built inside factory functions so that they are shipped to
+The functions are built inside factory functions so that they are shipped to
 executors by value and do not require this package to be installed there.
 """
 
-
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
 # General categories removed from identifiers: space separators, controls, format characters.
 INVISIBLE_CATEGORIES = ("Zs", "Cc", "Cf")
 
 
-def fold_name(s: str) -> str:
-    """NFC form, trimmed, inner white-space runs made one space, full case folding."""
-    return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
-
+def _folds():
+    drop = INVISIBLE_CATEGORIES
 
-def fold_identifier(s: str) -> str:
-    """Drop space separators, control and format characters, then apply full case folding."""
-    return "".join(ch for ch in s if unicodedata.category(ch) not in INVISIBLE_CATEGORIES).casefold()
+    def name(s: str) -> str:
+        """NFC form, trimmed, inner white-space runs made one space, full case folding."""
+        return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
 
+    def identifier(s: str) -> str:
+        """Drop space separators, control and format characters, then apply full case folding."""
+        return "".join(ch for ch in s if unicodedata.category(ch) not in drop).casefold()
 
-def _udf(kind: str):
-    import pandas as pd
+    return name, identifier
 
-    drop = INVISIBLE_CATEGORIES
 
-    def fold(values: pd.Series) -> pd.Series:
-        import unicodedata as ud
+fold_name, fold_identifier = _folds()
 
-        def one(s):
-            if s is None:
-                return None
-            if kind == "name":
-                return " ".join(ud.normalize("NFC", s).split()).casefold()
-            return "".join(ch for ch in s if ud.category(ch) not in drop).casefold()
 
-        return values.map(one)
+def _udf(fold):
+    def folded(values: pd.Series) -> pd.Series:
+        return values.map(fold, na_action="ignore")
 
-    return F.pandas_udf(fold, T.StringType())
+    return F.pandas_udf(folded, T.StringType())
 
 
 def folded_name(c: Column) -> Column:
     """Column form of :func:`fold_name`."""
-    return _udf("name")(c)
+    return _udf(fold_name)(c)
 
 
 def folded_identifier(c: Column) -> Column:
     """Column form of :func:`fold_identifier`."""
-    return _udf("identifier")(c)
+    return _udf(fold_identifier)(c)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from quayside.functions.dates import parse_order_date, strip_blanks
 from quayside.operators.orders import keyed_details, valid_headers
 from quayside.schemas import ORDER_FACT
+from quayside.session import materialize
 
 HEADER_FIELDS = ["orderid", "orderdate", "customername", "state", "city"]
 DETAIL_FIELDS = ["orderid", "amount", "profit", "quantity", "category", "subcategory"]
@@ -26,6 +27,8 @@ def _blank(c: str) -> Column:
 
 def _split_repeats(checked: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
     """Among rows without a reason, keep one per distinct row and flag the rest as repeats."""
+    # Saved once: numbered anew for each branch, rows of a database could change places.
+    checked = materialize(checked)
     passing = checked.where(F.col("reason").isNull())
     keepers = passing.groupBy(*fields).agg(F.min("_rid").alias("_rid")).select("_rid")
     clean = passing.join(keepers, "_rid", "left_semi").select(*fields)

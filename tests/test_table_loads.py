@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.payload import encode_reading, typed_readings
 from quayside.operators import device_reports, sales_reports
+from quayside.operators.messages import device_id_variants
 from quayside.operators.orders import header_lines
 from quayside.operators.spellings import standardize_spellings
 from quayside.plans import archive, order_load
@@ -119,3 +120,21 @@ def test_a_published_nan_measure_reads_back_as_nan(spark):
     back = typed_readings(message).first()
     assert b'"temperature":NaN' in bytes(message.first()["value"])
     assert back["temperature"] != back["temperature"] and back["humidity"] == 40.0
+
+
+def test_compaction_merges_small_files_and_keeps_the_rows(spark, tmp_path):
+    times = spark.range(400).selectExpr("concat('d', id % 3) AS device_id", "timestamp_seconds(1704067200 + id * 400) AS timestamp", "id * 0.5D AS temperature", "40.0D AS humidity")
+    rows = times.selectExpr("*", "year(timestamp) AS year", "month(timestamp) AS month", "day(timestamp) AS day")
+    source, target = str(tmp_path / "small"), str(tmp_path / "compact")
+    rows.repartition(6).write.partitionBy("year", "month", "day").parquet(source)
+    archive.compact_archive(spark, source, target)
+    assert {r["files"] for r in archive.files_per_partition(spark, source).collect()} == {6}
+    assert {r["files"] for r in archive.files_per_partition(spark, target).collect()} == {1}
+    assert sorted(archive.archive_rows(spark, target).collect()) == sorted(archive.archive_rows(spark, source).collect())
+
+
+def test_device_id_variants_fold_case_blanks_and_invisible_characters(spark):
+    # Made-up spellings: a zero-width space and blanks hide in the first device's ids.
+    ids = ["dev_1", "DEV_1", "de\u200bv_1", " dev_1", "dev_1", "dev_2", None]
+    found = device_id_variants(spark.createDataFrame([(i,) for i in ids], "device_id string")).collect()
+    assert [(r["normalized"], r["variants"], r["messages"]) for r in found] == [("dev_1", 4, 5)]
