@@ -142,6 +142,11 @@ def frequent_subcategory_sets(spark: SparkSession, data_dir: str, min_support: f
     return bk.frequent_subcategory_sets(materialize(bk.basket_items(*_tables(spark, data_dir))), min_support)
 
 
+def customer_subcategory_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The subcategories that each customer is likeliest to buy next, for personal offers."""
+    return bk.subcategory_suggestions(ops.fact_lines(*_tables(spark, data_dir)), k)
+
+
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_value_clusters(_header_lines(spark, data_dir))
 

@@ -8,9 +8,10 @@ product catalogue rather than by the order's number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from quayside.operators.orders import keyed_details, valid_headers
+from quayside.session import materialize
 
 
 def basket_items(headers: DataFrame, details: DataFrame) -> DataFrame:
@@ -78,3 +79,36 @@ def frequent_subcategory_sets(items: DataFrame, min_support: float = 0.01) -> Da
         F.size("items").alias("size"),
         F.col("freq").alias("orders"),
     ).withColumn("support", F.col("orders").cast("double") / n_baskets.cast("double"))
+
+
+def subcategory_suggestions(lines: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` subcategories per customer that it has not bought yet, likeliest first.
+
+    ``lines`` has ``customername`` and ``subcategory``; customers without either have no
+    row. The score is the share of buyers that also bought the candidate, averaged over
+    the subcategories that the customer has. Candidates without a common buyer score
+    zero. Ties go to the subcategory with more buyers, then to the smaller name.
+    """
+    bought = materialize(lines.select("customername", "subcategory").where("subcategory is not null").distinct())
+    named = bought.where("customername is not null").select(F.col("customername").alias("orderid"), F.col("subcategory").alias("item"))
+    pairs = subcategory_pair_affinity(named)
+    shares = pairs.select(F.col("a").alias("item"), F.col("b").alias("subcategory"), F.col("confidence_ab").alias("share")).union(
+        pairs.select("b", "a", "confidence_ba")
+    )
+    buyers = bought.groupBy("subcategory").agg(F.count("customername").alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "subcategory")))
+    popular = buyers.agg(F.transform(ordered, lambda s: s["subcategory"]).alias("popular")).scalar()
+
+    customers = baskets(named).withColumnRenamed("orderid", "customername")
+    linked = (
+        customers.select("customername", "items", F.explode("items").alias("item"))
+        .join(shares, "item")
+        .where(~F.array_contains("items", F.col("subcategory")))
+        .select("customername", "subcategory", (F.col("share") / F.size("items")).alias("share"))
+    )
+    # The most popular new ones fill up the list of a customer with fewer than k links.
+    others = customers.select("customername", F.explode(F.slice(F.array_except(popular, "items"), 1, k)).alias("subcategory"), F.lit(0.0).alias("share"))
+    scored = linked.union(others).groupBy("customername", "subcategory").agg(F.round(F.sum("share"), 12).alias("score"))
+    placed = scored.withColumn("place", F.array_position(popular, F.col("subcategory")))
+    likeliest = Window.partitionBy("customername").orderBy(F.desc("score"), "place")
+    return placed.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= k).select("customername", "rank", "subcategory", "score")
