@@ -151,11 +151,12 @@ def test_rfm_scores_match_brute_force(spark):
     # Made-up customers with many ties in every measure.
     rows = [(f"c{i}", rng.choice([1, 2, 2, 3]), Decimal(rng.choice([0, 5, 5, 10, 20]))) for i in range(200)]
     df = spark.createDataFrame(rows, "name string, f bigint, m decimal(38,2)")
-    from quayside.operators.ranking import count_strictly_below
+    from quayside.operators.ranking import count_strictly_below_each
 
-    got = {r.name: r.below for r in count_strictly_below(df, "m", "below", buckets=7).collect()}
-    for name, _, m in rows:
-        assert got[name] == sum(1 for _, _, other in rows if other < m)
+    for ranges in (None, 1, 7):
+        got = {r.name: r.below for r in count_strictly_below_each(df, "name", {"below": F.col("m")}, ranges).collect()}
+        for name, _, m in rows:
+            assert got[name] == sum(1 for _, _, other in rows if other < m)
 
 
 def test_fused_ranks_match_brute_force(spark):
