@@ -43,6 +43,15 @@ def test_disguised_words_are_restored(spark):
     for disguised, word in (("m0r0n", "moron"), ("looooser", "loser"), ("c1own", "clown"), ("c-l-o-w-n", "clown")):
         assert model.restore(disguised) == word
     assert b"clown" in model.words("such a c l o w n here".encode())
+    assert {b"moron", b"loser"} <= model.words(b"t h e m o r o n w a s a l o s e r")
+
+
+def test_phrases_written_letter_by_letter_are_split_at_words(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(docs, labels)
+    for phrase in ("y o u i d i o t", "w h a t a n 1 d 1 0 t"):  # made-up disguised insults
+        assert b"idiot" in model.characters.words(phrase.encode())
 
 
 def test_tagger_gradient():
