@@ -44,6 +44,9 @@ def test_disguised_words_are_restored(spark):
         assert model.restore(disguised) == word
     assert b"clown" in model.words("such a c l o w n here".encode())
     assert {b"moron", b"loser"} <= model.words(b"t h e m o r o n w a s a l o s e r")
+    assert {b"moron", b"loser"} <= model.words(b"m0r0n_and_l0ser_" + b"was_the_clown_" * 9)
+    assert b"loser" in model.words(b"l" + b"o" * 50 + b"ser")
+    assert b"moron" in model.words(b"t h e c l o w n w a s " * 9 + b"a m o r o n")
 
 
 def test_phrases_written_letter_by_letter_are_split_at_words(spark, data_root):
