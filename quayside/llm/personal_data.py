@@ -33,6 +33,7 @@ CONTEXT = 24  # characters that the tagger sees on either side of digits or an a
 AT_SIGNS = ("@", "(at)", "[at]")
 UNSURE_DIGITS = 8  # a passage with this many may hold a phone or card number
 LEAST_DIGITS = 4  # the fewest digits of an ip, card or phone number
+APART = 3  # characters that may stand between its digits, as in 10[.]0[.]0[.]1
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -55,13 +56,19 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _numbers(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
-    """Base spans made of digits, and all runs with enough digits for one."""
+    """Base spans made of digits, and all neighbouring runs with enough digits for one."""
     spans, runs = [], []
+    first, last, near = 0, -APART - 1, 0  # bounds and digits of the runs close to each other
     for run in _NUMERIC.finditer(text):
         start, end = run.span()
-        if end - start < LEAST_DIGITS or len(_NOT_DIGIT.sub("", run[0])) < LEAST_DIGITS:
+        digits = len(_NOT_DIGIT.sub("", run[0]))
+        if start - last > APART:
+            if near >= LEAST_DIGITS:
+                runs.append((first, last))
+            first, near = start, 0
+        last, near = end, near + digits
+        if digits < LEAST_DIGITS:
             continue
-        runs.append((start, end))
         for m in _IP.finditer(text, start, end):
             if all(len(p) <= 3 and int(p) <= 255 for p in (x.lstrip("0") or "0" for x in m[0].split("."))):
                 spans.append((1, *m.span()))
@@ -72,6 +79,8 @@ def _numbers(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
         for m in _PHONE.finditer(text, start, end):
             if 8 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 spans.append((3, *m.span()))
+    if near >= LEAST_DIGITS:
+        runs.append((first, last))
     return spans, runs
 
 

@@ -109,6 +109,17 @@ def test_tagger_adds_respelled_data_and_masks_it(spark, odd_docs):
     assert personal_data.mask_personal_data(odd_docs).where("text is null").count() == 1
 
 
+def test_every_respelling_is_found(spark, data_root):
+    tagger = personal_data.train_tagger(spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")))
+    # Made-up addresses and numbers, respelled as the tagger learns them.
+    said = ("tdk.96@mail1.example.com", "10.0.0.1", "4539148803436467", "+1 (726) 555-1586")
+    for kind, plain in enumerate(said):
+        for pick in range(3):
+            respelled = personal_data.respell(kind, plain, type("Pick", (), {"integers": lambda self, n, pick=pick: pick})())
+            found = personal_data.find_spans([f"that the {respelled} in the"], tagger)[0]
+            assert (kind, 9, 9 + len(respelled)) in [s[:3] for s in found], respelled
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = neighbours.hilbert_keys(cells, 3)
