@@ -31,6 +31,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 CONTEXT = 24  # characters that the tagger sees on either side of digits or an at sign, which all kinds hold
 AT_SIGNS = ("@", "(at)", "[at]")
+# An address with any at sign, which may have blanks around it.
+_ADDRESS = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 UNSURE_DIGITS = 8  # a passage with this many may hold a phone or card number
 LEAST_DIGITS = 4  # the fewest digits of an ip, card or phone number
 APART = 3  # characters that may stand between its digits, as in 10[.]0[.]0[.]1
@@ -95,9 +97,14 @@ def base_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
             at = text.find(sign, at + len(sign))
     passages: list[tuple[int, int]] = []
     for start, end in sorted(runs):
-        start, end = max(start - CONTEXT, 0), min(end + CONTEXT, len(text))
-        if passages and start <= passages[-1][1]:
-            passages[-1] = passages[-1][0], max(end, passages[-1][1])
+        read = passages[-1][1] if passages else 0
+        start, end = max(start - CONTEXT, 0), max(min(end + CONTEXT, len(text)), read)
+        while start > read and not text[start - 1].isspace():  # no word is cut
+            start -= 1
+        while read < end < len(text) and not text[end].isspace():
+            end += 1
+        if passages and start <= read:
+            passages[-1] = passages[-1][0], end
         else:
             passages.append((start, end))
     return sorted(spans), passages
@@ -190,12 +197,17 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[int,
     if tagger and asked:
         for (k, start, passage), path in zip(asked, tagger.tag([a[2] for a in asked]), strict=True):
             taken = [s for s in found[k] if s[3]]
-            for kind, a, b in _runs(path):
+            tagged = list(_runs(path))
+            whole = [m.span() for m in _ADDRESS.finditer(passage)] if any(kind == 0 for kind, _, _ in tagged) else []
+            for kind, a, b in tagged:
+                if kind == 0:  # the whole address, where only a part is tagged
+                    a, b = next(((c, d) for c, d in whole if c < b and a < d), (a, b))
                 said = passage[a:b].strip()
                 a = start + passage.index(said, a)
                 b = a + len(said)
                 if _plausible(kind, said) and not any(s[1] < b and a < s[2] for s in taken):
                     found[k].append((kind, a, b, False))
+                    taken.append(found[k][-1])
     return [sorted(f) for f in found]
 
 

@@ -118,6 +118,8 @@ def test_every_respelling_is_found(spark, data_root):
             respelled = personal_data.respell(kind, plain, type("Pick", (), {"integers": lambda self, n, pick=pick: pick})())
             found = personal_data.find_spans([f"that the {respelled} in the"], tagger)[0]
             assert (kind, 9, 9 + len(respelled)) in [s[:3] for s in found], respelled
+    for address in ("ann.lee (at) mail3.example.com", "ann (at) mail.department.university.example.org"):  # made up
+        assert [s[:3] for s in personal_data.find_spans([f"that the {address} in the"], tagger)[0]] == [(0, 9, 9 + len(address))]
 
 
 def test_hilbert_curve_moves_one_cell_at_a_time():
