@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import contamination, neighbours, packing, personal_data, quality, repeats, simhash, token_counts, toxicity
+from quayside.llm import collocations, contamination, neighbours, packing, personal_data, quality, repeats, simhash, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -65,3 +65,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps after all passages of 200 bytes that repeat are removed."""
     return repeats.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most fixed phrases of two and three words in every language."""
+    return collocations.rank_phrases(table(spark, data_dir, "documents"))
