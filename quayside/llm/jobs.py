@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import collocations, contamination, neighbours, packing, personal_data, quality, repeats, simhash, token_counts, toxicity
+from quayside.llm import collocations, contamination, neighbours, packing, personal_data, quality, repeats, simhash, source_audit, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -70,3 +70,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most fixed phrases of two and three words in every language."""
     return collocations.rank_phrases(table(spark, data_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets the vocabulary of every source apart from its language and from other sources."""
+    return source_audit.audit_sources(table(spark, data_dir, "documents"))
