@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.llm import collocations, contamination, neighbours, packing, personal_data, quality, repeats, simhash, source_audit, token_counts, toxicity
+from quayside.llm import collocations, contamination, neighbours, packing, personal_data, quality, repeats, set_join, simhash, source_audit, token_counts, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -75,3 +75,8 @@ def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sets the vocabulary of every source apart from its language and from other sources."""
     return source_audit.audit_sources(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by the words that it shares with others."""
+    return set_join.similar_sets(table(spark, data_dir, "documents"))
