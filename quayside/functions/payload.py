@@ -46,13 +46,16 @@ def parse_payload(text: Column) -> Column:
 
 
 def is_one_value(text: Column) -> Column:
-    """False when something follows a JSON object, which the parser itself would ignore.
+    """False when anything but blanks follows a JSON object, which the parser itself would ignore.
 
-    Only bodies with anything after a closing brace are looked at again, as the
-    elements of a list.
+    A body that ends at its first closing brace needs no second look. Others are read
+    again as the first element of a list whose second is a hash of the body, so that
+    brackets inside the body cannot end the list unnoticed.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.when(text.rlike(r"\}\s*\S"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(F.lit(True))
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    alone = F.coalesce((F.size(listed) == 2) & (F.get(listed, F.lit(1)) == mark), F.lit(False))
+    return F.when(F.instr(text, "}") == F.length(text), F.lit(True)).otherwise(alone)
 
 
 def structured_device(device: Column, text: Column) -> Column:

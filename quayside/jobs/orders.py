@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.dates import month_of, year_of
 from quayside.operators import baskets as bk
+from quayside.operators import customer_history as history
 from quayside.operators import messages as msg
 from quayside.operators import order_quality as oq
 from quayside.operators import models
 from quayside.operators import orders as ops
 from quayside.operators import sales_reports as sales
+from quayside.operators.state_forecast import delivery_state_forecast as forecast_states
 from quayside.operators.spellings import standardize_spellings
-from quayside.session import materialize
+from quayside.plans.address_history import build_address_history
+from quayside.session import materialize, run_dir
 from quayside.sources.tables import read_order_details, read_order_headers
 
 
@@ -161,3 +164,20 @@ def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_state_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_state_migration(read_order_headers(spark, data_dir))
+
+
+def delivery_state_forecast(spark: SparkSession, data_dir: str, as_of: str | None = None, weeks: int = 8) -> DataFrame:
+    return forecast_states(_header_lines(spark, data_dir), as_of, weeks)
+
+
+def customer_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_name_typos(read_order_headers(spark, data_dir))
+
+
+def customer_reorder_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_reorder_survival(read_order_headers(spark, data_dir))
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored address history after merging every month of the order headers."""
+    return build_address_history(spark, read_order_headers(spark, data_dir), run_dir(spark, "customer_address_history"))

@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators import device_levels as levels
 from quayside.operators import device_reports as dev
 from quayside.operators import messages as msg
 from quayside.operators import models
 from quayside.operators import readings as rd
+from quayside.plans.device_rollup import roll_up_all
 from quayside.session import run_dir
 from quayside.sources.tables import read_sensor_messages, read_topic_messages
 
@@ -138,3 +140,16 @@ def device_maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lagged = msg.readings_with_lag(read_topic_messages(spark, data_dir))
     lagged.select("device_id", "timestamp", "temperature", "humidity", "lag_s").write.parquet(path)
     return dev.device_maintenance_report(spark.read.parquet(path))
+
+
+def device_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.device_change_points(readings(spark, data_dir))
+
+
+def readings_beside_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.readings_beside_neighbour(readings(spark, data_dir))
+
+
+def device_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics per device after taking in every day of arrivals in turn."""
+    return roll_up_all(spark, read_topic_messages(spark, data_dir), run_dir(spark, "device_daily_rollup"))

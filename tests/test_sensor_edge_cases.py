@@ -33,6 +33,10 @@ CASES = [
     ('{"device_id":["x"],"timestamp":1704067200}', (None, dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "malformed"),
     ('{"device_id":"d","timestamp":1704067200} trailing', (None,) * 7, "malformed"),
     ('{"device_id":"d","timestamp":1704067200}{"device_id":"e"}', (None,) * 7, "malformed"),
+    ('{"device_id":"d","timestamp":1704067200}]', (None,) * 7, "malformed"),
+    ('{"device_id":"d","timestamp":1704067200}] x', (None,) * 7, "malformed"),
+    ('{"device_id":"d","timestamp":1704067200},"x":1', (None,) * 7, "malformed"),
+    ('{"device_id":"d","timestamp":1704067200,"x":{"y":[1]}} \n', ("d", dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), None),
     ("{'device_id':'d','timestamp':1704067200}", (None,) * 7, "malformed"),
     ('{"device_id":"} x","timestamp":1704067200}', ("} x", dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), None),
     ('{"timestamp":1704067200}', (None, dt.datetime(2024, 1, 1), None, None, 2024, 1, 1), "missing_device"),
