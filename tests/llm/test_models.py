@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import jobs, neighbours, personal_data, toxicity
@@ -49,6 +50,52 @@ def test_disguised_words_are_restored(spark):
     assert b"moron" in model.words(b"t h e c l o w n w a s " * 9 + b"a m o r o n")
 
 
+@pytest.fixture(scope="module")
+def toxicity_model(spark, data_root):
+    docs, labels = (jobs.table(spark, os.path.join(data_root, "sf0.1"), name) for name in ("documents", "labels"))
+    return toxicity.train_toxicity(docs, labels)
+
+
+def test_every_disguise_of_telling_words_is_restored(toxicity_model):
+    weights = toxicity_model.weights
+    telling = [w.decode() for w in sorted(weights, key=weights.get, reverse=True) if weights[w] > 0 and w.isalpha() and len(w) > 3][:40]
+    telling = [w for w in telling if w in toxicity_model.characters.vocabulary]
+    assert len(telling) > 5
+    signs = {}
+    for sign, letters in toxicity.LOOK_ALIKES.items():
+        for letter in letters:
+            signs.setdefault(letter, []).append(sign)
+    swapped = [(at, w, w[:at] + sign + w[at + 1 :]) for w in telling for at, c in enumerate(w) for sign in signs.get(c, ())]
+    kinds = {
+        "doubled": [(w, w[:at] + w[at:][:1] + w[at:]) for w in telling for at in range(len(w))],
+        "first": [(w, d) for at, w, d in swapped if at == 0],
+        "last": [(w, d) for at, w, d in swapped if at == len(w) - 1],
+        "inner": [(w, d) for at, w, d in swapped if 0 < at < len(w) - 1],
+    }
+    for kind, cases in kinds.items():
+        missed = [d for w, d in cases if w.encode() not in toxicity_model.characters.words(f"you are {d}, they said".encode())]
+        assert len(missed) <= 0.02 * len(cases), (kind, len(cases), missed)
+
+
+def test_common_words_are_read_as_by_trying_all_readings():
+    model = toxicity.CharacterModel(np.zeros((28, 28, 28)), {"loser": 3.0, "losers": 5.0, "ill": 2.0, "lil": 2.5, "all": 1.0, "al": 4.0, "sill": 9.0})
+
+    def readings(spelling, before=""):
+        if not spelling:
+            yield "", 0.0
+            return
+        c = spelling[0]
+        for rest, cost in readings(spelling[1:], c):
+            for letter in c if c.isalpha() else toxicity.LOOK_ALIKES.get(c, ""):
+                yield letter + rest, cost + (0.0 if letter == c else toxicity.SWAPPED)
+            if c == before:
+                yield rest, cost + toxicity.DROPPED
+
+    for spelling in ["looser", "1oserr5", "l0ser$", "|||", "11l", "@ll", "alll", "aal", "5ill", "xyz", "", "!1", "lloosseerr"]:
+        costs = [(cost + model.vocabulary[text], text) for text, cost in readings(spelling) if text in model.vocabulary]
+        assert model.common_word(spelling) == (min(costs)[1] if costs else None), spelling
+
+
 def test_phrases_written_letter_by_letter_are_split_at_words(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
