@@ -147,7 +147,7 @@ def frequent_subcategory_sets(spark: SparkSession, data_dir: str, min_support: f
 
 def customer_subcategory_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The subcategories that each customer is likeliest to buy next, for personal offers."""
-    return bk.subcategory_suggestions(ops.fact_lines(*_tables(spark, data_dir)), k)
+    return bk.subcategory_suggestions(_product_lines(spark, data_dir, "subcategory"), k)
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
