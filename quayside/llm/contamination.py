@@ -4,12 +4,16 @@ Each block of training text gets a suffix array: its word positions, sorted by t
 words that follow. Every suffix of every benchmark item is then located in it by
 binary search, which gives all places where at least ``WINDOW`` of its words (or a
 whole shorter item) stand verbatim. Positions whose next words occur in no benchmark
-item can't match and are left out of the array.
+item can't match and are left out of the array. A window that many items share is
+searched once, and its items are looked up per document, not per place.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from quayside.llm.arrow_text import byte_chunks
 from quayside.llm.word_hashes import hash_words
 
 WINDOW = 10
-MOST_BENCHMARK_BYTES = 256 << 20  # every task holds the benchmark; larger sets are checked part by part
+MOST_BENCHMARK_BYTES = 64 << 20  # every task holds the benchmark, at about ten times its size; larger sets are checked part by part
 
 # Words are runs of digits, letters (case ignored) and all non-ASCII characters.
 LETTERS = np.zeros(256, np.uint64)
@@ -32,20 +36,23 @@ LETTERS[0x80:] = np.arange(0x80, 0x100)
 MATCH = pa.struct([("item_id", pa.int64()), ("item_word", pa.int64()), ("word", pa.int64()), ("n_words", pa.int64())])
 FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("matches", pa.list_(MATCH))])
 FOUND_TYPE = "struct<n_words: long, n_hit: long, matches: array<struct<item_id: long, item_word: long, word: long, n_words: long>>>"
+HITS = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string())])
+HITS_TYPE = "struct<n_words: long, n_hit: long, n_items: long, items_sha256: string>"
 
 
 @dataclass
 class Benchmark:
-    """Benchmark items as sorted suffixes of word numbers.
+    """Benchmark items as distinct windows of word numbers.
 
     ``vocabulary``: sorted hashes of all item words, numbered from 1. ``suffixes``:
-    word numbers of each window (0 beyond a shorter item), with ``lengths``, and the
-    ``items`` and word ``places`` they come from.
+    word numbers of each distinct window (0 beyond a shorter item), with ``lengths``.
+    Window ``i`` stands in ``items[first[i]:first[i + 1]]``, at the word ``places`` there.
     """
 
     vocabulary: np.ndarray
     suffixes: np.ndarray
     lengths: np.ndarray
+    first: np.ndarray
     items: np.ndarray
     places: np.ndarray
 
@@ -68,19 +75,22 @@ def read_benchmark(items: DataFrame) -> Benchmark:
             for k in range(len(start) - 1):
                 hashes.append(found[start[k] : start[k + 1]])
                 owners.append(ids[first + k])
-    vocabulary = np.unique(np.concatenate(hashes))
-    suffixes, lengths, owner_of = [], [], []
-    for owner, words in zip(owners, hashes[1:], strict=True):
-        numbers = np.searchsorted(vocabulary, words) + 1
-        for at in range(max(len(words) - WINDOW + 1, min(len(words), 1))):
-            own = numbers[at : at + WINDOW]
-            suffixes.append(np.pad(own, (0, WINDOW - len(own))))
-            lengths.append(len(own))
-            owner_of.append(owner)
-            places.append(at)
-    return Benchmark(
-        vocabulary, np.array(suffixes, np.int64).reshape(-1, WINDOW), np.array(lengths, np.int64), np.array(owner_of, np.int64), np.array(places, np.int64)
-    )
+    words = np.concatenate(hashes)
+    vocabulary = np.unique(words)
+    numbers = np.append(np.searchsorted(vocabulary, words) + 1, np.zeros(WINDOW, np.int64))
+    sizes = np.array([len(h) for h in hashes[1:]], np.int64)
+    windows = np.maximum(sizes - WINDOW + 1, np.minimum(sizes, 1))
+    own = np.repeat(np.arange(len(sizes)), windows)
+    places = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
+    lengths = np.minimum(sizes, WINDOW)[own]
+    starts, reach = (np.cumsum(sizes) - sizes)[own] + places, np.arange(WINDOW)
+    keys = np.zeros((len(own), WINDOW), ">u4")
+    for k in reach:
+        keys[:, k] = np.where(k < lengths, numbers[starts + k], 0)
+    _, at, window = np.unique(_sortable(keys), return_index=True, return_inverse=True)
+    order = np.argsort(window, kind="stable")
+    first = np.searchsorted(window[order], np.arange(len(at) + 1))
+    return Benchmark(vocabulary, keys[at].astype(np.int64), lengths[at], first, np.array(owners, np.int64)[own][order], places[order])
 
 
 def _sortable(rows: np.ndarray) -> np.ndarray:
@@ -122,7 +132,10 @@ def find_in_block(numbers: np.ndarray, first_words: np.ndarray, benchmark: Bench
 
 def longest_matches(windows: np.ndarray, positions: np.ndarray, benchmark: Benchmark) -> np.ndarray:
     """Join windows that continue each other: rows of item, item word, position, words."""
-    rows = np.stack([benchmark.items[windows], benchmark.places[windows] - positions, positions, benchmark.lengths[windows]], 1)
+    counts = benchmark.first[windows + 1] - benchmark.first[windows]
+    at = np.repeat(benchmark.first[windows] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    windows, positions = np.repeat(windows, counts), np.repeat(positions, counts)
+    rows = np.stack([benchmark.items[at], benchmark.places[at] - positions, positions, benchmark.lengths[windows]], 1)
     rows = np.unique(rows, axis=0)
     goes_on = np.zeros(len(rows), bool)
     goes_on[1:] = (rows[1:, :2] == rows[:-1, :2]).all(1) & (rows[1:, 2] == rows[:-1, 2] + 1)
@@ -132,24 +145,30 @@ def longest_matches(windows: np.ndarray, positions: np.ndarray, benchmark: Bench
     return np.stack([first[:, 0], first[:, 1] + first[:, 2], first[:, 2], last[:, 2] + last[:, 3] - first[:, 2]], 1)
 
 
+def _search(texts: pa.Array, benchmark: Benchmark) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run of texts: their first words, hit words, and the windows found with their positions."""
+    for _, data, bounds in byte_chunks(texts):
+        hashes, start = hash_words(data, bounds, LETTERS)
+        windows, positions = find_in_block(benchmark.numbers(hashes), start[:-1], benchmark)
+        hit = np.zeros(len(hashes) + 1, np.int64)
+        np.add.at(hit, positions, 1)
+        np.add.at(hit, positions + benchmark.lengths[windows], -1)
+        hits = np.concatenate([[0], np.cumsum(np.cumsum(hit[:-1]) > 0)])
+        yield start, hits[start[1:]] - hits[start[:-1]], windows, positions
+
+
 def with_matches(docs: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
     """``docs`` with a column of its words, hit words and longest verbatim matches.
 
     The column is struct(n_words, n_hit, matches), each match the item, its word there,
-    the document's word and the number of words. Null and empty texts have no words.
+    the document's word and the number of words. Null and empty texts have no words. A
+    passage that many items share is listed for each of them.
     """
 
     @F.arrow_udf(FOUND_TYPE)
     def find(texts: pa.Array) -> pa.Array:
         rows = []
-        for _, data, bounds in byte_chunks(texts):
-            hashes, start = hash_words(data, bounds, LETTERS)
-            windows, positions = find_in_block(benchmark.numbers(hashes), start[:-1], benchmark)
-            hit = np.zeros(len(hashes) + 1, np.int64)
-            np.add.at(hit, positions, 1)
-            np.add.at(hit, positions + benchmark.lengths[windows], -1)
-            hits = np.concatenate([[0], np.cumsum(np.cumsum(hit[:-1]) > 0)])
-            counts, n_hit = np.diff(start), hits[start[1:]] - hits[start[:-1]]
+        for start, n_hit, windows, positions in _search(texts, benchmark):
             own = {}
             if len(windows):
                 found = longest_matches(windows, positions, benchmark)
@@ -157,13 +176,43 @@ def with_matches(docs: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
                 for k, row in zip(doc.tolist(), found.tolist(), strict=True):
                     own.setdefault(k, []).append(dict(zip(("item_id", "item_word", "word", "n_words"), (*row[:2], row[2] - int(start[k]), row[3]), strict=True)))
             rows += [
-                {"n_words": w, "n_hit": h, "matches": own.get(k, [])} for k, (w, h) in enumerate(zip(counts.tolist(), n_hit.tolist(), strict=True))
+                {"n_words": w, "n_hit": h, "matches": own.get(k, [])} for k, (w, h) in enumerate(zip(np.diff(start).tolist(), n_hit.tolist(), strict=True))
             ]
         return pa.array(rows, FOUND)
 
     return docs.withColumn(name, find("text"))
 
 
+def _item_digest(benchmark: Benchmark) -> Callable[[bytes], tuple[int, str]]:
+    """The number of items that hold any of the given windows, and a digest of their ids."""
+
+    @lru_cache(4096)  # documents with the same passage find the same windows
+    def digest(windows: bytes) -> tuple[int, str]:
+        own = [benchmark.items[benchmark.first[w] : benchmark.first[w + 1]] for w in np.frombuffer(windows, np.int64)]
+        ids = sorted(map(str, np.unique(np.concatenate(own)).tolist())) if own else []
+        return len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest()
+
+    return digest
+
+
+def with_hits(docs: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
+    """``docs`` with a column of its words, hit words, and number and digest of the items found."""
+
+    @F.arrow_udf(HITS_TYPE)
+    def find(texts: pa.Array) -> pa.Array:
+        rows, digest = [], _item_digest(benchmark)
+        for start, n_hit, windows, positions in _search(texts, benchmark):
+            doc = np.searchsorted(start, positions, "right") - 1
+            found = np.unique(np.stack([doc, windows]), axis=1)
+            bounds = np.searchsorted(found[0], np.arange(len(n_hit) + 1))
+            for k, (w, h) in enumerate(zip(np.diff(start).tolist(), n_hit.tolist(), strict=True)):
+                n_items, items = digest(found[1, bounds[k] : bounds[k + 1]].tobytes())
+                rows.append({"n_words": w, "n_hit": h, "n_items": n_items, "items_sha256": items})
+        return pa.array(rows, HITS)
+
+    return docs.withColumn(name, find("text"))
+
+
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``, ``contaminated``.
 
@@ -172,12 +221,8 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     reported each, other columns are ignored, an empty benchmark hits nothing and an
     empty table gives an empty result.
     """
-    found = with_matches(docs.select("doc_id", "text"), read_benchmark(items), "found")
-    ids = F.array_sort(F.transform(F.array_distinct("found.matches.item_id"), lambda i: i.cast("string")))
-    return found.select(
-        "doc_id", "found.n_words", "found.n_hit", F.size(ids).cast("long").alias("n_items"),
-        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
-    )
+    found = with_hits(docs.select("doc_id", "text"), read_benchmark(items), "found")
+    return found.select("doc_id", "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -185,4 +230,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     name = "found"
     while name in docs.columns:
         name += "_"
-    return with_matches(docs, read_benchmark(items), name).where(F.col(f"{name}.n_hit") == 0).drop(name)
+    return with_hits(docs, read_benchmark(items), name).where(F.col(f"{name}.n_hit") == 0).drop(name)

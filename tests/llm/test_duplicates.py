@@ -127,3 +127,12 @@ def test_longest_matches_say_where_they_stand(spark):
     docs = spark.createDataFrame([(1, "x a b c d e f g h i j k l")], "doc_id long, text string")
     items = spark.createDataFrame([(5, "z z a b c d e f g h i j k l")], "item_id long, text string")
     assert [tuple(m) for m in with_matches(docs, read_benchmark(items), "m").first()["m"]["matches"]] == [(5, 2, 1, 12)]
+
+
+def test_an_instruction_shared_by_thousands_of_items(spark):
+    shared = " ".join(f"step{i}" for i in range(14))
+    items = spark.createDataFrame([(i, f"{shared} item{i}") for i in range(3000)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"doc{i} {shared} end") for i in range(3000)] + [(-1, f"{shared} item7")], "doc_id long, text string")
+    found = contamination_report(docs, items).groupBy("n_hit", "n_items", "items_sha256").count().collect()
+    digest = hashlib.sha256(",".join(sorted(map(str, range(3000)))).encode()).hexdigest()
+    assert sorted(map(tuple, found)) == [(14, 3000, digest, 3000), (15, 3000, digest, 1)]
