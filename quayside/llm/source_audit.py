@@ -211,7 +211,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataF
     beside it and passes through the driver.
     """
     docs = docs.select(*(F.coalesce(k, F.lit("")).alias(k) for k in ("lang", "source", "text")))
-    terms = number_terms(document_frequencies(docs).where(F.col("docs") >= least_docs))
+    terms = number_terms(materialize(document_frequencies(docs).where(F.col("docs") >= least_docs)))
     counts = materialize(count_terms(docs, build_transducers(terms)))
 
     kept = terms.groupBy("lang").agg(F.count("*").alias("terms"))
