@@ -6,6 +6,9 @@ close on another. Each ordering is range-partitioned into blocks of similar size
 query visits the blocks around its own place on every curve, and the candidates are
 merged and reranked by exact distance.
 
+Equal vectors are indexed and searched once, together with the smallest ids that hold
+them, so copies neither fill blocks nor push true neighbours further away.
+
 How far to look along the curves depends on the data, so it is measured: for a bounded
 set of probe vectors the true neighbours are found by brute force, and the window is
 the narrowest that reaches the wanted recall on them.
@@ -75,100 +78,130 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("embedding")).where(F.col("vec_id").isNotNull() & fine)
 
 
+def distinct_vectors(usable: DataFrame, every: int, k: int) -> DataFrame:
+    """Every distinct ``embedding`` once, numbered as ``vector``.
+
+    ``ids`` are the ``k + 1`` smallest ids that hold it, enough for any list of ``k``
+    neighbours; the window keeps no more of them per task before they are shuffled.
+    ``asked`` tells whether a queried row holds the vector.
+    """
+    key = ["hash", "embedding"]
+    rows = usable.withColumn("hash", F.xxhash64("embedding"))
+    place = F.dense_rank().over(Window.partitionBy(*key).orderBy("vec_id"))
+    ids = rows.withColumn("place", place).where(F.col("place") <= k + 1).groupBy(*key).agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
+    asked = rows.where(F.col("vec_id") % every == 0).select(*key).distinct().withColumn("asked", F.lit(True))
+    number = F.monotonically_increasing_id().alias("vector")
+    return ids.join(asked, key, "left").select(number, "ids", "embedding", F.col("asked").isNotNull().alias("asked"))
+
+
 def _matrix(column) -> np.ndarray:
     return np.stack([np.asarray(v, float) for v in column]) if len(column) else np.zeros((0, 1))
 
 
+NEAR = "vector long, vec_id long, score double"
+
+
 def nearest_rows(asked: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` rows nearest to each asked vector by exact distance, ties to smaller ids."""
-    if asked.empty or rows.empty:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-    x, ids, found = _matrix(rows["embedding"]), rows["vec_id"].to_numpy(), []
-    squares = (x * x).sum(1)
-    for start in range(0, len(asked), 256):
+    """The ``k`` ids nearest to each asked vector by exact distance, ties to smaller ids.
+
+    ``asked`` holds ``vector`` and ``embedding``, ``rows`` sorted ``ids`` and ``embedding``.
+    """
+    vectors, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    x, ids = _matrix(rows["embedding"]), rows["ids"].tolist()
+    first, squares = np.array([i[0] for i in ids], np.int64), (x * x).sum(1)
+    for start in range(0, len(asked) if len(x) else 0, 256):
         part = asked.iloc[start : start + 256]
         q = _matrix(part["embedding"])
         rough = squares - 2 * q @ x.T + (q * q).sum(1)[:, None]
-        rough[part["vec_id"].to_numpy()[:, None] == ids] = np.inf
-        last = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+        rough[~np.isfinite(rough)] = np.inf
+        last = np.partition(rough, min(k, len(x)) - 1, axis=1)[:, min(k, len(x)) - 1]
         slack = 1e-9 * (squares.max() + (q * q).sum(1))  # rounding of the shortcut above
-        for query, vector, near in zip(part["vec_id"], q, (rough <= (last + slack)[:, None]) & np.isfinite(rough), strict=True):
+        for number, vector, near in zip(part["vector"], q, (rough <= (last + slack)[:, None]) & np.isfinite(rough), strict=True):
             at = np.flatnonzero(near)
+            if not len(at):
+                continue
             exact = np.sqrt(((x[at] - vector) ** 2).sum(1))
-            best = np.lexsort((ids[at], exact))[:k]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": exact[best]}))
-    return pd.concat(found, ignore_index=True)
-
-
-NEAR = "query_id long, vec_id long, score double"
-
-
-def rerank(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best distinct candidates of each query, numbered from 1."""
-    best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+            best = np.lexsort((first[at], exact))[:k]
+            own = [ids[i] for i in at[best]]
+            score, own = np.repeat(exact[best], [len(i) for i in own]), np.concatenate(own)
+            best = np.lexsort((own, score))[:k]
+            vectors.append(np.full(len(best), number))
+            found.append(own[best])
+            scores.append(score[best])
+    return pd.DataFrame({"vector": np.concatenate(vectors), "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
+
+
+def rerank(found: DataFrame, query: str, k: int) -> DataFrame:
+    """The ``k`` best distinct candidates of each ``query``, numbered from 1."""
+    best = found.groupBy(query, "vec_id").agg(F.min("score").alias("score"))
+    order = Window.partitionBy(query).orderBy("score", "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return ranked.select(query, "rank", "vec_id", "score")
 
 
-def index_vectors(vectors: DataFrame) -> DataFrame:
-    """Every usable row once per curve, with its ``block`` along that curve.
+def index_vectors(distinct: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every distinct vector once per curve, with its ``block`` along that curve.
 
-    Equal keys are spread by id, so a vector that fills a third of the table still
-    fills ordinary blocks. The index is saved in the checkpoint folder.
+    Vectors of different lengths (``size``) never share a block. Those of a length
+    that fits one block share it, and so are compared in full. The index is saved in
+    the checkpoint folder.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("embedding").to_numpy(zero_copy_only=False))
-            for curve in range(CURVES if len(x) else 0):
-                keys = pa.array(curve_keys(x, curve))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), curve, np.int32)), keys, batch.column("vec_id"), batch.column("embedding")],
-                    ["curve", "key", "vec_id", "embedding"],
-                )
-
-    usable = materialize(usable_vectors(vectors))
-    sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = usable.where(F.size("embedding") == (sizes["n"] if sizes else 0))
-    placed = rows.mapInArrow(place, "curve int, key long, vec_id long, embedding array<double>")
-    blocks = max(1, CURVES * -(-(sizes["count"] if sizes else 0) // BLOCK_ROWS))
-    dealt = placed.repartitionByRange(blocks, "curve", "key", F.xxhash64("vec_id"))
-    return materialize(dealt.withColumn("block", F.spark_partition_id()))
-
-
-def search(index: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
-    """The ``k`` nearest rows found within ``width`` blocks of each query on every curve.
-
-    ``queries`` are rows of the index. Blocks and the queries that visit them meet by
-    block, so a task holds one block and its visitors.
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                own = batch.filter(pa.array(sizes == size))
+                x = _matrix(own.column("embedding").to_numpy(zero_copy_only=False))
+                for curve in range(CURVES):
+                    places = [pa.array(np.full(len(x), curve, np.int32)), pa.array(curve_keys(x, curve))]
+                    yield pa.RecordBatch.from_arrays([*places, *own.columns], ["curve", "key", *own.schema.names])
+
+    sized = distinct.withColumn("size", F.size("embedding"))
+    # One row per vector length: n different lengths take over 4 n^2 bytes of vectors, so 100 TB hold 5 million at most.
+    counts = sized.groupBy("size").agg((F.count("*") <= block_rows).alias("whole"))
+    rows = sized.join(F.broadcast(counts), "size").select("size", "whole", "vector", "ids", "embedding", "asked")
+    placed = rows.mapInArrow(place, "curve int, key long, size int, whole boolean, vector long, ids array<long>, embedding array<double>, asked boolean")
+    blocks = max(1, CURVES * -(-distinct.count() // block_rows))
+    dealt = placed.repartitionByRange(blocks, "size", "curve", "key", "vector")
+    return materialize(dealt.withColumn("block", F.when(F.col("whole"), 0).otherwise(F.spark_partition_id())).drop("whole", "key"))
+
+
+def search(index: DataFrame, k: int, width: int) -> DataFrame:
+    """The ``k`` nearest ids found within ``width`` blocks of each asked vector on every curve.
+
+    Blocks and the vectors that visit them meet by block, so a task holds one block and
+    its visitors.
     """
-    visits = queries.select("curve", F.explode(F.sequence(F.col("block") - width, F.col("block") + width)).alias("block"), "vec_id", "embedding")
+    around = F.explode(F.sequence(F.col("block") - width, F.col("block") + width)).alias("block")
+    visits = index.where("asked").select("size", "curve", around, "vector", "embedding")
+    block = ["size", "curve", "block"]
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return nearest_rows(asked, rows, k)
 
-    found = visits.groupBy("curve", "block").cogroup(index.groupBy("curve", "block")).applyInPandas(compare, NEAR)
-    return rerank(found, k)
+    return rerank(visits.groupBy(*block).cogroup(index.groupBy(*block)).applyInPandas(compare, NEAR), "vector", k)
 
 
 def window_width(index: DataFrame, k: int, recall: float) -> int:
     """Blocks to visit on either side so that probes find ``recall`` of their neighbours.
 
-    At most ``PROBES`` rows, drawn by a hash of their id, are compared with every row.
+    At most ``PROBES`` distinct vectors, drawn by a hash, are compared with every other.
     """
-    one = index.where("curve = 0")
-    probes = one.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("vec_id", "embedding").toPandas()
+    one = index.where("curve = 0").select("size", "vector", F.array("vector").alias("ids"), "embedding")
+    probes = one.orderBy(F.xxhash64("embedding"), "vector").limit(PROBES).toPandas()
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in parts:
-            yield nearest_rows(probes, rows, k)
-
-    true = rerank(one.select("vec_id", "embedding").mapInPandas(compare, NEAR), k).select("query_id", "vec_id")
-    places = index.select("curve", "block", "vec_id")
-    own = places.where(F.col("vec_id").isin(probes["vec_id"].tolist())).select("curve", F.col("vec_id").alias("query_id"), F.col("block").alias("own"))
-    apart = places.join(F.broadcast(true), "vec_id").join(F.broadcast(own), ["curve", "query_id"])
-    steps = apart.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("block") - F.col("own"))).alias("steps"))
+            for size, own in rows.groupby("size"):
+                yield nearest_rows(probes[probes["size"] == size], own, k + 1)
+
+    true = rerank(one.mapInPandas(compare, NEAR), "vector", k + 1).where("vec_id <> vector")
+    true = true.select(F.col("vector").alias("probe"), F.col("vec_id").alias("vector"))
+    places = index.select("curve", "block", "vector")
+    own = places.where(F.col("vector").isin(probes["vector"].tolist())).select("curve", F.col("vector").alias("probe"), F.col("block").alias("own"))
+    apart = places.join(F.broadcast(true), "vector").join(F.broadcast(own), ["curve", "probe"])
+    steps = apart.groupBy("probe", "vector").agg(F.min(F.abs(F.col("block") - F.col("own"))).alias("steps"))
     reached = steps.agg(F.percentile("steps", F.lit(recall))).first()[0]
     return int(np.ceil(reached or 0))
 
@@ -179,10 +212,14 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, the Euclidean distance of the
     original vectors; all other rows are candidates, and ties go to the smaller id. Rows
     without an id and vectors that are null, zero, or hold null or non-finite components
-    take no part, nor do vectors of another length than the most common. A repeated id
+    take no part. Vectors are compared with those of their own length only. A repeated id
     is one candidate at its smallest distance, and never its own neighbour. An empty
     table gives an empty result.
     """
-    index = index_vectors(vectors)
-    queries = index.where(F.col("vec_id") % every == 0)
-    return search(index, queries, k, window_width(index, k, recall))
+    usable = usable_vectors(vectors)
+    distinct = materialize(distinct_vectors(usable, every, k))
+    index = index_vectors(distinct)
+    near = search(index, k + 1, window_width(index, k, recall)).drop("rank")
+    queries = usable.where(F.col("vec_id") % every == 0).join(distinct.where("asked").select("vector", "embedding"), "embedding")
+    found = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct().join(near, "vector")
+    return rerank(found.where("query_id <> vec_id"), "query_id", k)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.llm import jobs, neighbours, personal_data, toxicity
 from quayside.llm.quality import score_quality, train_quality
 from quayside.llm.sequence_tagger import Tagger
+from quayside.session import materialize
 
 
 def _held_out(spark, folder, scores, label):
@@ -191,3 +192,22 @@ def test_neighbours_reach_the_wanted_recall(spark):
         assert np.allclose(own.sort_values("rank")["score"], np.sort(distance[own["vec_id"]]))
     assert hits / 600 >= 0.9
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
+def test_the_window_does_not_grow_with_copies(spark):
+    widths = []
+    for n in (4000, 8000):
+        x = np.random.default_rng(3).normal(size=(n, 6))
+        x[::3] = x[0]  # one vector fills a third of the table
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        distinct = materialize(neighbours.distinct_vectors(rows, 100, 10))
+        assert distinct.count() == n - len(x[::3]) + 1
+        assert max(len(r["ids"]) for r in distinct.select("ids").collect()) == 11
+        widths.append(neighbours.window_width(neighbours.index_vectors(distinct, 128), 10, 0.97))
+    assert widths[1] <= widths[0] + 1
+
+
+def test_vectors_of_another_length_have_neighbours_of_their_own(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(0, 30)] + [(100 + i, [float(i + 1), 1.0, 2.0]) for i in range(5)] + [(200, [5.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [(r["query_id"], r["vec_id"]) for r in sorted(found)] == [(0, i) for i in range(1, 11)] + [(100, i) for i in range(101, 105)]
