@@ -1,8 +1,8 @@
 """Token ids of whole texts under a byte-level BPE vocabulary, word by word.
 
 Byte-level BPE cuts a text into pre-tokens and merges inside each of them only. A
-single space before a visible character always starts a new pre-token, so the
-words between such spaces can be encoded one by one and remembered. Words whose
+space before a visible character always starts a new pre-token, so the words
+between such spaces can be encoded one by one and remembered. Words whose
 whole string is one token of the vocabulary are proven so once, ahead of the run
 (``prove_whole_tokens``), and never reach the merging code.
 """
@@ -24,6 +24,7 @@ REMEMBERED_WORDS = 400_000
 PRE_TOKEN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 _SPACE_NOT_BEFORE_WORD = re.compile(r" (?:\s|$)")
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 def read_tokenizer(path: str) -> str:
@@ -87,12 +88,11 @@ class TokenIds(dict):
         """The ids of a whole text, exactly as the tokenizers library gives them."""
         if any(token in text for token in self.added):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-        if _SPACE_NOT_BEFORE_WORD.search(text):
-            return self._merge(text)
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.update(self.whole)
-        first, *words = text.split(" ")
+        # Other spaces stay with the word before them.
+        first, *words = _SPACE_BEFORE_WORD.split(text) if _SPACE_NOT_BEFORE_WORD.search(text) else text.split(" ")
         return self._merge(first) + b"".join(map(self.__getitem__, words))
 
 

@@ -25,6 +25,13 @@ def test_ids_equal_the_library_on_random_text(vocabulary, library):
         assert np.frombuffer(coder.packed(text), np.uint32).tolist() == known.ids, repr(text)
 
 
+def test_words_of_indented_text_are_looked_up_one_by_one(vocabulary, library):
+    content = read_tokenizer(vocabulary)
+    coder, text = TokenIds(content, prove_whole_tokens(content)), "def blorp(x):\n        return  zworble quuxly \n    the end  "
+    assert np.frombuffer(coder.packed(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert {"return ", "zworble", "quuxly \n   ", "the", "end  "} <= coder.keys()
+
+
 def test_counts_of_odd_rows(odd_docs, vocabulary, library):
     got = sorted(map(tuple, count_tokens(odd_docs, vocabulary).collect()), key=str)
     texts = [(r["doc_id"], r["text"] or "") for r in odd_docs.collect()]
