@@ -2,8 +2,8 @@
 
 Patterns find well-formed e-mail and IP addresses, card and phone numbers. A
 character-level tagger, trained on the corpus's own matches and on respelled copies of
-them, adds what the patterns miss, such as ``ann (at) mail.example.com`` or a phone
-number without its plus sign.
+them, adds what the patterns miss, such as ``ann (at) mail.example.com``, ``ann AT mail
+DOT example DOT com`` or a phone number without its plus sign.
 """
 
 from __future__ import annotations
@@ -29,14 +29,31 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
-CONTEXT = 24  # characters that the tagger sees on either side of digits or an at sign, which all kinds hold
+CONTEXT = 24  # characters that the tagger sees on either side of digits, an at sign or a dot in words; all kinds hold one
 AT_SIGNS = ("@", "(at)", "[at]")
-# An address with any at sign, which may have blanks around it.
-_ADDRESS = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_SPELT = re.compile(r"[(\[]at[)\]]|(?<![A-Za-z])dot(?![A-Za-z])", re.IGNORECASE)
+# An address with any at sign and dots, in words or not. A bare "at" needs a dot in words
+# after it ("look at example.com" is no address), and names hold at most three of those.
+_SPELT_DOT = r"(?: ?[(\[]dot[)\]] ?| dot )"
+_ADDRESS = re.compile(
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{_SPELT_DOT}[A-Za-z0-9._%+-]++){{0,3}}"
+    rf"(?: ?(?:@|[(\[]at[)\]]) ?| at (?=[A-Za-z0-9.-]++{_SPELT_DOT}))"
+    rf"[A-Za-z0-9-]++(?:(?:\.|{_SPELT_DOT})[A-Za-z0-9-]++)+",
+    re.IGNORECASE,
+)
+# What a span of each kind may extend to where the tagger marks only a part of it.
+_WHOLE = (
+    _ADDRESS,
+    re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?: ?[.,] ?|\[\.\]|\(\.\)|{_SPELT_DOT})[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE),
+    re.compile(r"(?<![0-9])[0-9](?:[ ./_-]?[0-9])++"),
+    re.compile(r"(?<![0-9])(?:tel:)?\+?[0-9](?:[ ()./-]{0,2}[0-9])++"),
+)
 UNSURE_DIGITS = 8  # a passage with this many may hold a phone or card number
 LEAST_DIGITS = 4  # the fewest digits of an ip, card or phone number
 APART = 3  # characters that may stand between its digits, as in 10[.]0[.]0[.]1
 
+LONGEST_LEARNT = 4 * WINDOW  # longer passages are learnt in pieces
+
 Span = tuple[int, int, int]  # kind, start, end
 
 
@@ -90,11 +107,13 @@ def base_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     """Pattern matches by kind and start, and the passages that may hold more."""
     spans, runs = _numbers(text)
     spans += _emails(text)
-    for sign in AT_SIGNS:
-        at = text.find(sign)
-        while at >= 0:
-            runs.append((at, at + len(sign)))
-            at = text.find(sign, at + len(sign))
+    at = text.find("@")
+    while at >= 0:
+        runs.append((at, at + 1))
+        at = text.find("@", at + 1)
+    low = text.lower()
+    if "dot" in low or "(at)" in low or "[at]" in low:
+        runs += [m.span() for pattern in (_SPELT, _ADDRESS) for m in pattern.finditer(text)]
     passages: list[tuple[int, int]] = []
     for start, end in sorted(runs):
         read = passages[-1][1] if passages else 0
@@ -110,19 +129,33 @@ def base_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return sorted(spans), passages
 
 
+RESPELLINGS = (7, 5, 3, 3)  # ways to respell each kind
+
+
 def respell(kind: int, text: str, rng: np.random.Generator) -> str:
     """A span as people write it to evade patterns, or carelessly."""
-    pick = int(rng.integers(3))
+    pick = int(rng.integers(RESPELLINGS[kind]))
     if kind == 0:
-        return text.replace("@", (" @ ", " (at) ", "[at]")[pick])
+        at, dot = ((" @ ", "."), (" (at) ", "."), ("[at]", "."), (" AT ", " DOT "), (" at ", " dot "), ("(AT)", "."), (" (at) ", " (dot) "))[pick]
+        return at.join(part.replace(".", dot) for part in text.split("@"))
     if kind == 1:
-        return text.replace(".", ("[.]", " . ", ",")[pick])
+        return text.replace(".", ("[.]", " . ", ",", " dot ", " DOT ")[pick])
     digits = _NOT_DIGIT.sub("", text)
     if kind == 2:
         return (".", "/", "_")[pick].join(digits[k : k + 4] for k in range(0, len(digits), 4))
     return (text.lstrip("+"), "00" + text.lstrip("+"), "tel:" + digits)[pick]
 
 
+def _cut(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """A passage in pieces short enough to learn from, cut before a span rather than inside."""
+    while end - start > LONGEST_LEARNT:
+        cut = start + LONGEST_LEARNT
+        cut = next((a for _, a, b in spans if start < a < cut < b), cut)
+        yield start, cut
+        start = cut
+    yield start, end
+
+
 def train_tagger(docs: DataFrame, max_passages: int = 1500, seed: int = 11) -> Tagger | None:
     """Fit a tagger on at most ``max_passages`` passages around pattern matches.
 
@@ -136,12 +169,12 @@ def train_tagger(docs: DataFrame, max_passages: int = 1500, seed: int = 11) -> T
             rows = []
             for text in (t.decode() for t in byte_values(batch.column("text"))):
                 spans, passages = base_spans(text)
-                for start, end in passages:
-                    if end - start <= 4 * WINDOW:
-                        own = [v for k, a, b in spans if start <= a and b <= end for v in (k, a - start, b - start)]
-                        # Long numbers that no pattern matches may still be personal data: not learnt.
-                        if own or not ("@" in text[start:end] or len(_NOT_DIGIT.sub("", text[start:end])) >= UNSURE_DIGITS):
-                            rows.append((text[start:end], own))
+                for start, end in (piece for passage in passages for piece in _cut(*passage, spans)):
+                    own = [v for k, a, b in spans if a < end and start < b for v in (k, max(a, start) - start, min(b, end) - start)]
+                    # Long numbers and addresses that no pattern matches may still be personal data: not learnt.
+                    unsure = "@" in text[start:end] or _ADDRESS.search(text, start, end)
+                    if own or not (unsure or len(_NOT_DIGIT.sub("", text[start:end])) >= UNSURE_DIGITS):
+                        rows.append((text[start:end], own))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.list_(pa.int32()))], ["passage", "spans"]
             )
@@ -198,10 +231,9 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[tuple[int,
         for (k, start, passage), path in zip(asked, tagger.tag([a[2] for a in asked]), strict=True):
             taken = [s for s in found[k] if s[3]]
             tagged = list(_runs(path))
-            whole = [m.span() for m in _ADDRESS.finditer(passage)] if any(kind == 0 for kind, _, _ in tagged) else []
+            whole = {kind: [m.span() for m in _WHOLE[kind].finditer(passage)] for kind in {t[0] for t in tagged}}
             for kind, a, b in tagged:
-                if kind == 0:  # the whole address, where only a part is tagged
-                    a, b = next(((c, d) for c, d in whole if c < b and a < d), (a, b))
+                a, b = next(((c, d) for c, d in whole[kind] if c < b and a < d), (a, b))
                 said = passage[a:b].strip()
                 a = start + passage.index(said, a)
                 b = a + len(said)
@@ -216,7 +248,7 @@ def _plausible(kind: int, text: str) -> bool:
     numbers = _NOT_DIGIT.sub(" ", text).split()
     digits = "".join(numbers)
     if kind == 0:
-        return "." in text and any(sign in text for sign in AT_SIGNS)
+        return bool(_ADDRESS.fullmatch(text)) or "." in text and any(sign in text.lower() for sign in AT_SIGNS)
     if kind == 1:
         return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
     if kind == 2:

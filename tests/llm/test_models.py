@@ -162,12 +162,21 @@ def test_every_respelling_is_found(spark, data_root):
     # Made-up addresses and numbers, respelled as the tagger learns them.
     said = ("tdk.96@mail1.example.com", "10.0.0.1", "4539148803436467", "+1 (726) 555-1586")
     for kind, plain in enumerate(said):
-        for pick in range(3):
+        for pick in range(personal_data.RESPELLINGS[kind]):
             respelled = personal_data.respell(kind, plain, type("Pick", (), {"integers": lambda self, n, pick=pick: pick})())
             found = personal_data.find_spans([f"that the {respelled} in the"], tagger)[0]
             assert (kind, 9, 9 + len(respelled)) in [s[:3] for s in found], respelled
-    for address in ("ann.lee (at) mail3.example.com", "ann (at) mail.department.university.example.org"):  # made up
+    made_up = "ann.lee (at) mail3.example.com", "ann (at) mail.department.university.example.org", "ann AT mail DOT example DOT com", "ann(AT)mail.example.com"
+    for address in made_up:
         assert [s[:3] for s in personal_data.find_spans([f"that the {address} in the"], tagger)[0]] == [(0, 9, 9 + len(address))]
+    assert [s[:3] for s in personal_data.find_spans(["that the 10 dot 0 dot 0 dot 1 in the"], tagger)[0]] == [(1, 9, 29)]
+    assert personal_data.find_spans(["look at example.com", "connect dot to dot at home"], tagger) == [[], []]
+
+
+def test_long_passages_are_learnt_in_pieces():
+    spans = [(0, 250, 270), (1, 300, 310)]
+    assert list(personal_data._cut(0, 600, spans)) == [(0, 250), (250, 506), (506, 600)]
+    assert list(personal_data._cut(10, 700, [(2, 10, 600)])) == [(10, 266), (266, 522), (522, 700)]
 
 
 def test_hilbert_curve_moves_one_cell_at_a_time():
