@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrow_text import byte_chunks
 from quayside.llm.word_hashes import hash_words
+from quayside.session import materialize, run_dir
 
 WINDOW = 10
-MOST_BENCHMARK_BYTES = 64 << 20  # every task holds the benchmark, at about ten times its size; larger sets are checked part by part
+PART_BYTES = 64 << 20  # every task holds one part of the benchmark, at about ten times its size
 
 # Words are runs of digits, letters (case ignored) and all non-ASCII characters.
 LETTERS = np.zeros(256, np.uint64)
@@ -38,6 +39,9 @@ FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("matches", p
 FOUND_TYPE = "struct<n_words: long, n_hit: long, matches: array<struct<item_id: long, item_word: long, word: long, n_words: long>>>"
 HITS = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string())])
 HITS_TYPE = "struct<n_words: long, n_hit: long, n_items: long, items_sha256: string>"
+RUN = pa.struct([("first", pa.int64()), ("stop", pa.int64())])
+PLACES = pa.struct([("runs", pa.list_(RUN)), ("items", pa.list_(pa.int64()))])
+PLACES_TYPE = "struct<runs: array<struct<first: long, stop: long>>, items: array<long>>"
 
 
 @dataclass
@@ -61,11 +65,24 @@ class Benchmark:
         return np.where(self.vocabulary[at] == hashes, at + 1, 0) if len(self.vocabulary) else np.zeros(len(hashes), np.int64)
 
 
-def read_benchmark(items: DataFrame) -> Benchmark:
-    """Index the items' windows; null and wordless items have none."""
+def benchmark_parts(items: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFrame]:
+    """The items in parts small enough to index, one part for most benchmarks.
+
+    Parts are dealt by a hash of the text and hold half of ``part_bytes`` on average. An
+    item is never cut, so a single longer one makes its part larger.
+    """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; check it in parts of at most {MOST_BENCHMARK_BYTES}")
+    if size <= part_bytes:
+        return [items]
+    n, folder = -(-2 * size // part_bytes), run_dir(items.sparkSession, "benchmark_parts")
+    dealt = items.select("item_id", "text", F.pmod(F.xxhash64("text"), F.lit(n)).alias("part")).where("text is not null")
+    dealt.repartition("part").write.partitionBy("part").parquet(folder)
+    stored = items.sparkSession.read.parquet(folder)
+    return [stored.where(F.col("part") == k).drop("part") for k in range(n)]
+
+
+def read_benchmark(items: DataFrame) -> Benchmark:
+    """Index the windows of one part of a benchmark; null and wordless items have none."""
     rows = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").toArrow()
     hashes, owners, places = [np.zeros(0, np.uint64)], [], []
     for batch in rows.to_batches():
@@ -213,21 +230,94 @@ def with_hits(docs: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
     return docs.withColumn(name, find("text"))
 
 
-def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
+def with_places(docs: DataFrame, benchmark: Benchmark, name: str) -> DataFrame:
+    """``docs`` with a column of runs of hit words (apart, in order) and the ids of the items found."""
+
+    @F.arrow_udf(PLACES_TYPE)
+    def find(texts: pa.Array) -> pa.Array:
+        rows = []
+        for start, _, windows, positions in _search(texts, benchmark):
+            order = np.argsort(positions, kind="stable")
+            windows, positions = windows[order], positions[order]
+            bounds = np.searchsorted(positions, start)
+            for k in range(len(start) - 1):
+                own, at = windows[bounds[k] : bounds[k + 1]], positions[bounds[k] : bounds[k + 1]] - start[k]
+                reach = np.maximum.accumulate(at + benchmark.lengths[own])
+                first = np.flatnonzero(np.append(True, at[1:] > reach[:-1])) if len(at) else at
+                stop = reach[np.append(first[1:], len(at)) - 1] if len(at) else at
+                items = [benchmark.items[benchmark.first[w] : benchmark.first[w + 1]] for w in np.unique(own)]
+                runs = [{"first": a, "stop": b} for a, b in zip(at[first].tolist(), stop.tolist(), strict=True)]
+                rows.append({"runs": runs, "items": np.unique(np.concatenate(items)).tolist() if items else []})
+        return pa.array(rows, PLACES)
+
+    return docs.withColumn(name, find("text"))
+
+
+def _report_by_parts(docs: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """The report on a benchmark of several parts, each searched in a job of its own.
+
+    What the parts find in a text is saved and brought together by the text's digest,
+    once for all its copies.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "contamination_report")
+    keyed = docs.withColumn("digest", F.sha2("text", 256))
+    for part in parts:
+        found = with_places(keyed, read_benchmark(part), "found").where(F.size("found.runs") > 0)
+        found.select("digest", "found.*").dropDuplicates(["digest"]).write.mode("append").parquet(folder)
+    places = spark.read.schema("digest string, runs array<struct<first: long, stop: long>>, items array<long>").parquet(folder)
+    merged = places.groupBy("digest").agg(
+        F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
+    )
+    # Runs of different parts may overlap: each adds only the words beyond those before it.
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("stop"))
+    covered = F.aggregate(
+        "runs",
+        nothing,
+        lambda seen, run: F.struct(
+            (seen["n"] + F.greatest(run["stop"] - F.greatest(run["first"], seen["stop"]), F.lit(0))).alias("n"),
+            F.greatest(run["stop"], seen["stop"]).alias("stop"),
+        ),
+    )
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    hits = merged.select("digest", covered["n"].alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"))
+    counted = with_hits(keyed, read_benchmark(parts[0].limit(0)), "words").select("doc_id", "digest", "words.n_words")
+    n_hit = F.coalesce("n_hit", F.lit(0))
+    return counted.join(hits, "digest", "left").select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("items_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def contamination_report(docs: DataFrame, items: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``, ``contaminated``.
 
     ``n_hit`` counts the document's words inside any occurrence of an item's window;
     ``items_sha256`` digests the matching item ids, sorted as text. Repeated rows are
     reported each, other columns are ignored, an empty benchmark hits nothing and an
-    empty table gives an empty result.
+    empty table gives an empty result. Items without an id are not searched. A benchmark
+    with more than ``part_bytes`` of text is searched part by part, with the same result.
     """
-    found = with_hits(docs.select("doc_id", "text"), read_benchmark(items), "found")
+    parts, docs = benchmark_parts(items, part_bytes), docs.select("doc_id", "text")
+    if len(parts) > 1:
+        return _report_by_parts(docs, parts)
+    found = with_hits(docs, read_benchmark(parts[0]), "found")
     return found.select("doc_id", "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without any benchmark window, with all their columns."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The rows of ``docs`` without any benchmark window, with all their columns.
+
+    Of a benchmark in several parts, each is searched in what the parts before it left.
+    """
     name = "found"
     while name in docs.columns:
         name += "_"
-    return with_hits(docs, read_benchmark(items), name).where(F.col(f"{name}.n_hit") == 0).drop(name)
+    parts = benchmark_parts(items, part_bytes)
+    for k, part in enumerate(parts):
+        kept = with_hits(docs, read_benchmark(part), name).where(F.col(f"{name}.n_hit") == 0).drop(name)
+        docs = kept if k == len(parts) - 1 else materialize(kept)
+    return docs

@@ -121,6 +121,9 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert sorted(map(tuple, contamination_report(docs_df, items_df).collect())) == sorted(expected)
     assert {r["doc_id"] for r in drop_contaminated(docs_df, items_df).collect()} == {e[0] for e in expected if not e[5]}
     assert contamination_report(docs_df, items_df.limit(0)).where("contaminated").count() == 0
+    # A benchmark too large for one task is searched in parts, here of about 60 bytes.
+    assert sorted(map(tuple, contamination_report(docs_df, items_df, 120).collect())) == sorted(expected)
+    assert {r["doc_id"] for r in drop_contaminated(docs_df, items_df, 120).collect()} == {e[0] for e in expected if not e[5]}
 
 
 def test_longest_matches_say_where_they_stand(spark):
