@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.hot_keys import join_counted
 from quayside.session import materialize
 
 
@@ -14,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two comparable columns ``a`` and ``b``. Each round points all larger
     neighbours of a node at its smallest one, then every node at the smallest of its
     smaller neighbours, until nothing changes: a number of rounds that grows with the
-    logarithm of the longest path. Rounds are saved in the checkpoint folder. Links of
-    a node with itself are ignored; roots are listed too.
+    logarithm of the longest path. Rounds are saved in the checkpoint folder. The links of
+    a node that has very many are not gathered in one task. Links of a node with itself
+    are ignored; roots are listed too.
     """
     edges = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -23,11 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = _state(edges)
     while seen[0]:
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        hung = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        low = hung.groupBy("a").agg(F.min("b").alias("low"))
-        moved = hung.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialize(moved.union(low).distinct())
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n"))
+        central, others = join_counted(both, low, ["a"], 2 * seen[0])
+        hung = materialize(central.union(others).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        low = hung.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        central, others = join_counted(hung, low, ["a"], 2 * seen[0])
+        moved = central.union(others).where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = materialize(moved.union(low.select("a", "low")).distinct())
         before, seen = seen, _state(edges)
         if seen == before:
             break

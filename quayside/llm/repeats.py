@@ -10,8 +10,8 @@ all their passages have in common (the core) and of all they cover (the whole):
 * a run whose whole occurs again repeats in full;
 * the rest, where copies begin or end, is cut into smaller runs, at last single passages.
 
-Every step is a count per hash, combined in each task before the shuffle, so one
-passage shared by a third of all documents costs no more than any other.
+Every step is a count per hash, combined in each task before the shuffle. Hashes of very
+common passages are few; they are broadcast, so their runs are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrow_text import byte_chunks, byte_values
+from quayside.llm.hot_keys import join_counted
 from quayside.llm.word_hashes import running_sums, span_hashes
 from quayside.session import run_dir
 
@@ -145,8 +146,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
         return cut
 
-    def again(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    def with_repeated_core(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        counts = rows.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+        return join_counted(rows, counts, ["core"], rows.count(), "left_semi")
 
     copies = _texts(docs).select("digest", F.octet_length("text").alias("n")).groupBy("digest").agg(F.count("*").alias("copies"), F.max("n").alias("n"))
     copied = copies.where((F.col("copies") > 1) & (F.col("n") >= length)).select("digest")
@@ -155,14 +157,17 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     settled, texts = [], None
     for size in (*CUTS, 0):
         # Exact copies count as one text from here on.
-        rows = saved(listed.join(again(listed, "core"), "core", "left_semi").distinct(), f"repeated_cores_{size}")
+        common, others = with_repeated_core(listed)
+        rows = saved(common.distinct().union(others.distinct()), f"repeated_cores_{size}")
         kinds = saved(rows.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "first", "last", "place")).alias("one")), f"kinds_{size}")
-        settled.append(rows.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("digest", "first", "last"))
+        repeated = join_counted(rows, kinds.where("n > 1").select("core", "whole", "n"), ["core", "whole"], rows.count(), "left_semi")
+        settled += [part.select("digest", "first", "last") for part in repeated]
         if texts is None:
             texts = saved(_texts(docs).join(rows.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "concerned_texts")
         if size:
             # One run of each kind goes on, to be compared with those of other kinds.
-            mixed = kinds.join(again(kinds, "core"), "core", "left_semi").select("one.*")
+            common, others = with_repeated_core(kinds.select("core", "one"))
+            mixed = common.union(others).select("one.*")
             runs = mixed.groupBy("digest").agg(F.flatten(F.collect_list(F.array("first", "last", "place"))).alias("runs"))
             listed = saved(texts.join(runs, "digest").mapInArrow(cut_to(size), RUNS), f"runs_{size}")
 
