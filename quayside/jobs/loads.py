@@ -17,6 +17,7 @@ from quayside.operators.messages import split_payloads
 from quayside.operators.orders import fact_lines
 from quayside.operators.readings import sensor_readings
 from quayside.plans import archive, order_load
+from quayside.plans.customer_expiry import expire_customers
 from quayside.schemas import ORDER_FACT, SENSOR_READINGS
 from quayside.session import run_dir
 from quayside.sinks.tables import table_rows
@@ -63,6 +64,14 @@ def order_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_load.read_order_fact(spark, path)
 
 
+def customer_data_expiry(spark: SparkSession, data_dir: str, keep_days: int = 730) -> DataFrame:
+    """Write the whole fact table, blank out customers without orders for ``keep_days``, and return the table."""
+    path = os.path.join(run_dir(spark, "customer_data_expiry"), "order_fact")
+    order_load.write_order_fact_history(read_order_headers(spark, data_dir), read_order_details(spark, data_dir), path)
+    expire_customers(spark, path, keep_days)
+    return order_load.read_order_fact(spark, path)
+
+
 def order_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every fact line as JSON text; return the files read back."""
     path = os.path.join(run_dir(spark, "order_fact_export"), "order_fact")

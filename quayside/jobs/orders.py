@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.dates import month_of, year_of
 from quayside.operators import baskets as bk
+from quayside.operators.anonymized_extract import anonymized_lines
 from quayside.operators import customer_history as history
 from quayside.operators import messages as msg
 from quayside.operators import order_quality as oq
@@ -170,6 +171,13 @@ def delivery_state_forecast(spark: SparkSession, data_dir: str, as_of: str | Non
     return forecast_states(_header_lines(spark, data_dir), as_of, weeks)
 
 
+def order_extract_anonymized(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Write the order lines that may leave the company as files of their own; return them read back."""
+    path = run_dir(spark, "order_extract_anonymized")
+    anonymized_lines(*_tables(spark, data_dir), k).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def customer_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_name_typos(read_order_headers(spark, data_dir))
 

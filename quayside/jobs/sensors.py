@@ -11,6 +11,7 @@ from quayside.operators import device_reports as dev
 from quayside.operators import messages as msg
 from quayside.operators import models
 from quayside.operators import readings as rd
+from quayside.operators.payload_fields import payload_field_report as report_fields
 from quayside.plans.device_rollup import roll_up_all
 from quayside.session import run_dir
 from quayside.sources.tables import read_sensor_messages, read_topic_messages
@@ -98,6 +99,10 @@ def topic_throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.topic_throughput_by_minute(read_sensor_messages(spark, data_dir))
 
 
+def payload_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_fields(read_sensor_messages(spark, data_dir))
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.duplicate_messages(read_topic_messages(spark, data_dir))
 
