@@ -26,11 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n"))
-        central, others = join_counted(both, low, ["a"], 2 * seen[0])
-        hung = materialize(central.union(others).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        hung = materialize(join_counted(both, low, ["a"], 2 * seen[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = hung.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
-        central, others = join_counted(hung, low, ["a"], 2 * seen[0])
-        moved = central.union(others).where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        moved = join_counted(hung, low, ["a"], 2 * seen[0]).where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialize(moved.union(low.select("a", "low")).distinct())
         before, seen = seen, _state(edges)
         if seen == before:

@@ -11,7 +11,7 @@ all their passages have in common (the core) and of all they cover (the whole):
 * the rest, where copies begin or end, is cut into smaller runs, at last single passages.
 
 Every step is a count per hash, combined in each task before the shuffle. Hashes of very
-common passages are few; they are broadcast, so their runs are never gathered in one task.
+common passages are few; their runs are dealt to many tasks instead of being gathered in one.
 """
 
 from __future__ import annotations
@@ -146,9 +146,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
         return cut
 
-    def with_repeated_core(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def with_repeated_core(rows: DataFrame, distinct: bool = False) -> DataFrame:
         counts = rows.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-        return join_counted(rows, counts, ["core"], rows.count(), "left_semi")
+        return join_counted(rows, counts, ["core"], rows.count(), "left_semi", distinct)
 
     copies = _texts(docs).select("digest", F.octet_length("text").alias("n")).groupBy("digest").agg(F.count("*").alias("copies"), F.max("n").alias("n"))
     copied = copies.where((F.col("copies") > 1) & (F.col("n") >= length)).select("digest")
@@ -157,17 +157,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     settled, texts = [], None
     for size in (*CUTS, 0):
         # Exact copies count as one text from here on.
-        common, others = with_repeated_core(listed)
-        rows = saved(common.distinct().union(others.distinct()), f"repeated_cores_{size}")
+        rows = saved(with_repeated_core(listed, distinct=True), f"repeated_cores_{size}")
         kinds = saved(rows.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "first", "last", "place")).alias("one")), f"kinds_{size}")
         repeated = join_counted(rows, kinds.where("n > 1").select("core", "whole", "n"), ["core", "whole"], rows.count(), "left_semi")
-        settled += [part.select("digest", "first", "last") for part in repeated]
+        settled.append(repeated.select("digest", "first", "last"))
         if texts is None:
             texts = saved(_texts(docs).join(rows.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "concerned_texts")
         if size:
             # One run of each kind goes on, to be compared with those of other kinds.
-            common, others = with_repeated_core(kinds.select("core", "one"))
-            mixed = common.union(others).select("one.*")
+            mixed = with_repeated_core(kinds.select("core", "one")).select("one.*")
             runs = mixed.groupBy("digest").agg(F.flatten(F.collect_list(F.array("first", "last", "place"))).alias("runs"))
             listed = saved(texts.join(runs, "digest").mapInArrow(cut_to(size), RUNS), f"runs_{size}")
 
