@@ -8,7 +8,11 @@ product catalogue rather than by the order's number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 from quayside.operators.orders import keyed_details, valid_headers
 from quayside.session import materialize
@@ -87,28 +91,36 @@ def subcategory_suggestions(lines: DataFrame, k: int = 3) -> DataFrame:
     ``lines`` has ``customername`` and ``subcategory``; customers without either have no
     row. The score is the share of buyers that also bought the candidate, averaged over
     the subcategories that the customer has. Candidates without a common buyer score
-    zero. Ties go to the subcategory with more buyers, then to the smaller name.
+    zero. Ties go to the subcategory with more buyers, then to the smaller name. Each
+    customer is scored within one row, so nothing but the purchases is shuffled.
     """
     bought = materialize(lines.select("customername", "subcategory").where("subcategory is not null").distinct())
     named = bought.where("customername is not null").select(F.col("customername").alias("orderid"), F.col("subcategory").alias("item"))
-    pairs = subcategory_pair_affinity(named)
-    shares = pairs.select(F.col("a").alias("item"), F.col("b").alias("subcategory"), F.col("confidence_ab").alias("share")).union(
-        pairs.select("b", "a", "confidence_ba")
-    )
     buyers = bought.groupBy("subcategory").agg(F.count("customername").alias("n"))
-    ordered = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "subcategory")))
-    popular = buyers.agg(F.transform(ordered, lambda s: s["subcategory"]).alias("popular")).scalar()
-
-    customers = baskets(named).withColumnRenamed("orderid", "customername")
-    linked = (
-        customers.select("customername", "items", F.explode("items").alias("item"))
-        .join(shares, "item")
-        .where(~F.array_contains("items", F.col("subcategory")))
-        .select("customername", "subcategory", (F.col("share") / F.size("items")).alias("share"))
-    )
-    # The most popular new ones fill up the list of a customer with fewer than k links.
-    others = customers.select("customername", F.explode(F.slice(F.array_except(popular, "items"), 1, k)).alias("subcategory"), F.lit(0.0).alias("share"))
-    scored = linked.union(others).groupBy("customername", "subcategory").agg(F.round(F.sum("share"), 12).alias("score"))
-    placed = scored.withColumn("place", F.array_position(popular, F.col("subcategory")))
-    likeliest = Window.partitionBy("customername").orderBy(F.desc("score"), "place")
-    return placed.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= k).select("customername", "rank", "subcategory", "score")
+    popular = [r["subcategory"] for r in buyers.orderBy(F.desc("n"), "subcategory").collect()]
+    place = {item: i for i, item in enumerate(popular)}
+    # Per subcategory, the places of those with common buyers and the shares: bounded by the catalogue.
+    shares: dict[str, dict[int, float]] = {item: {} for item in popular}
+    for r in subcategory_pair_affinity(named).select("a", "b", "confidence_ab", "confidence_ba").collect():
+        shares[r["a"]][place[r["b"]]] = r["confidence_ab"]
+        shares[r["b"]][place[r["a"]]] = r["confidence_ba"]
+    linked = {item: (np.array([*of], np.int64), np.array([*of.values()])) for item, of in shares.items()}
+
+    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            suggestions = []
+            for items in batch.column("items").to_pylist():
+                score = np.zeros(len(popular))
+                for item in items:
+                    others, share = linked[item]
+                    score[others] += share
+                score = np.round(score / len(items), 12)
+                score[[place[item] for item in items]] = -1
+                best = np.argsort(-score, kind="stable")[:k]
+                suggestions.append([{"subcategory": popular[i], "score": score[i]} for i in best if score[i] >= 0])
+            found = pa.array(suggestions, pa.list_(pa.struct([("subcategory", pa.string()), ("score", pa.float64())])))
+            yield pa.RecordBatch.from_arrays([batch.column("orderid"), found], ["customername", "found"])
+
+    found = baskets(named).mapInArrow(suggest, "customername string, found array<struct<subcategory: string, score: double>>")
+    ranked = found.select("customername", F.posexplode("found").alias("at", "s"))
+    return ranked.select("customername", (F.col("at") + 1).alias("rank"), "s.subcategory", "s.score")

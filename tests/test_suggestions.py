@@ -38,6 +38,11 @@ def test_suggestions_equal_plain_computation(spark):
     assert subcategory_suggestions(lines.where("subcategory = 'pens'")).collect() == []  # nothing left to suggest
 
 
+def test_customers_are_not_joined_to_their_candidates(spark):
+    lines = spark.createDataFrame([("ann", "pens"), ("bo", "pens"), ("bo", "ink")], "customername string, subcategory string")
+    assert "Join" not in subcategory_suggestions(lines)._jdf.queryExecution().toString()
+
+
 def test_suggestions_foresee_purchases_better_than_chance(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     lines = fact_lines(read_order_headers(spark, folder), read_order_details(spark, folder)).select("customername", "orderdate", "subcategory")
