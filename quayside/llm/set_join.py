@@ -33,7 +33,7 @@ from quayside.session import materialize
 MISSED = 1e-6
 SKETCH = 32
 NODE_SETS, NODE_SHINGLES = 4096, 1 << 23  # a node with more sets, or more shingles in all, branches again
-LEVELS = 4  # of branching; sets that still choose the same tokens are alike, and are compared in blocks dealt anew in every node
+LEVELS = 4  # of branching; sets that still choose the same tokens are alike, and every two blocks of them are compared
 
 _LETTERS = LOWER.astype(np.uint64) + np.uint64(1)
 _LETTERS[[0x20, *range(0x09, 0x0E)]] = 0
@@ -73,7 +73,11 @@ def sketch_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
-    """``node, set``: the members of all small nodes with two sets or more."""
+    """``node, set``: the members of all small nodes with two sets or more.
+
+    A node that is large after all levels is dealt into blocks of half the size of a small
+    one, and every two blocks make a node, so that all its sets meet.
+    """
     rows = sets.select("set", "n_shingles", F.posexplode(F.slice("least", 1, trees)).alias("tree", "token"))
     rows = rows.select("set", "n_shingles", F.xxhash64("tree", "token").alias("node"))
     blocks = F.ceil(F.greatest(F.col("sets") / NODE_SETS, F.col("shingles") / NODE_SHINGLES))
@@ -81,9 +85,11 @@ def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
     for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")).where("sets > 1")
         sized = materialize(rows.join(sizes.select("node", blocks.alias("blocks")), "node"))
-        block = F.pmod(F.xxhash64("node", "set"), "blocks")
-        done = sized if level == LEVELS else sized.where("blocks = 1")
-        done = done.select(F.when(F.col("blocks") > 1, F.xxhash64("node", block)).otherwise(F.col("node")).alias("node"), "set")
+        done = sized.where("blocks = 1").select("node", "set")
+        if level == LEVELS:
+            dealt = sized.where("blocks > 1").withColumn("blocks", 2 * F.col("blocks")).withColumn("block", F.pmod(F.xxhash64("node", "set"), "blocks"))
+            others = dealt.select("node", "set", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).where("block <> other")
+            done = done.union(others.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")), "set"))
         small = done if small is None else small.union(done)
         large = sized.where("blocks > 1")
         if level == LEVELS or large.isEmpty():

@@ -57,3 +57,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, node_sets):
 
 def test_no_groups_without_rows(spark):
     assert similar_sets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_all_sets_of_a_large_node_meet(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "NODE_SETS", 8)
+    # Sets that choose the same token in every order stay together however often their node branches.
+    rows = [(bytes([i]), 100, list(range(set_join.SKETCH))) for i in range(40)]
+    sets = spark.createDataFrame(rows, "set binary, n_shingles long, least array<long>")
+    nodes = {}
+    for node, found in set_join.tree_nodes(sets, 1).collect():
+        nodes.setdefault(node, set()).add(bytes(found))
+    met = {(a, b) for found in nodes.values() for a in found for b in found}
+    assert len(met) == 40 * 40
+    assert max(map(len, nodes.values())) < 20
