@@ -11,13 +11,15 @@ def in_held_out_fold(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of at most ``max_rows`` labelled documents.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int | None = None) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of all labelled documents, or of at most ``max_rows``.
 
-    The sample is drawn by a hash of the id, outside the held-out fold, among ids with
-    exactly one distinct label. It bounds what a fit costs; scoring covers all rows.
+    Rows are taken outside the held-out fold, among ids with exactly one distinct label.
+    A sample is drawn by a hash of the id.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~in_held_out_fold(F.col("doc_id")))
     agreed = known.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("most")).where("label = most")
-    chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    chosen = agreed.select("doc_id", "label")
+    if max_rows is not None:
+        chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")

@@ -12,7 +12,9 @@ end. A linear model over words and their beginnings then scores the restored tex
 from __future__ import annotations
 
 import math
+import os
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import cached_property, lru_cache
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrow_text import byte_chunks, byte_values
 from quayside.llm.labelled import in_held_out_fold, training_rows
-from quayside.session import materialize
+from quayside.session import materialize, run_dir
 
 # Letters that a character may stand for.
 LOOK_ALIKES = {
@@ -57,6 +59,7 @@ _SIGN = re.compile(r"[0-9@$!+|(€£](?:(?=[^\W\d_])|(?<=[^\W\d_].))")  # a look
 SIGNS = "!|+(.*_-"  # emphasis at the end of a word, not part of it
 STEMS = (4, 5, 6)  # bytes of a word's beginning
 REMEMBERED = 1 << 15  # latest spellings whose readings a task keeps
+COUNTED = 1 << 18  # features that a task counts before it passes them on
 LONGEST_WORD = 30  # characters that one word among letters written apart may have
 
 
@@ -236,68 +239,82 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(max(self.bias + sum(self.weights[w] for w in sorted(found)), -30), 30)))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_words: int = 2000) -> ToxicityModel:
-    """Count the character model over all texts, then fit word weights.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_words: int = 2000) -> ToxicityModel:
+    """Count the character model over all texts, then fit word weights on all labelled ones.
 
-    Weights are fitted on at most ``max_rows`` rows labelled in ``labels.toxic``, over
-    the ``max_words`` restored words and beginnings that differ most between the two classes.
+    Weights are those of the ``max_words`` restored words and beginnings that differ most
+    between the two classes of ``labels.toxic``. Restored words are saved once, as several
+    steps read them.
     """
-    characters = count_characters(docs)
+    spark, characters = docs.sparkSession, count_characters(docs)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [sorted(features(characters.words(t))) for t in byte_values(batch.column("text"))]
+            words = [sorted(characters.words(t)) for t in byte_values(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.binary())), batch.column("label").cast(pa.int32())], ["words", "label"])
 
-    rows = training_rows(docs, labels, "toxic", max_rows).mapInArrow(extract, "words array<binary>, label int")
-    rows = materialize(rows)
-    ones, total = rows.agg(F.sum("label"), F.count("*")).first()
-    ones = ones or 0
+    path = os.path.join(run_dir(spark, "toxicity"), "words")
+    training_rows(docs, labels, "toxic").mapInArrow(restore, "words array<binary>, label int").write.parquet(path)
+    rows = spark.read.parquet(path)
+    ones, total = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    counts = materialize(count_features(rows))
     expected = F.col("n") * F.lit(ones / max(total, 1))
     surprise = (F.col("ones") - expected) ** 2 / expected
-    telling = (
-        rows.select("label", F.explode("words").alias("word"))
-        .groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
-        .where((F.col("n") >= 4) & (expected > 0))
-        .orderBy(surprise.desc(), "word").limit(max_words)
-    )
-    characters = replace(characters, vocabulary=_common_words(rows))
-    known = {bytes(r["word"]) for r in telling.select("word").collect()}
+    telling = counts.where(expected > 0).orderBy(surprise.desc(), "word").limit(max_words)
+    known = sorted(bytes(r["word"]) for r in telling.select("word").collect())
+    return ToxicityModel(replace(characters, vocabulary=_common_words(counts)), *_fit_words(rows, known, ones, total))
+
+
+def count_features(rows: DataFrame) -> DataFrame:
+    """``word``, ``n`` and ``ones``: in how many ``rows`` a feature occurs, and in how many with label 1, from four on."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: tuple[Counter, Counter] = Counter(), Counter()
 
-    @F.arrow_udf("array<binary>")
-    def keep_known(words: pa.Array) -> pa.Array:
-        return pa.array([sorted(known.intersection(w)) for w in words.to_pylist()], pa.list_(pa.binary()))
+        def counted() -> pa.RecordBatch:
+            found = [*(seen[0].keys() | seen[1].keys())]
+            ones = [seen[1][w] for w in found]
+            every = [seen[0][w] + n for w, n in zip(found, ones, strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(every, pa.int64()), pa.array(ones, pa.int64())], ["word", "n", "ones"])
 
-    sets = rows.select("label", keep_known("words").alias("words")).collect()
-    return ToxicityModel(characters, *_fit_words([set(map(bytes, r["words"])) for r in sets], [r["label"] for r in sets]))
+        for batch in batches:
+            for words, label in zip(batch.column("words").to_pylist(), batch.column("label").to_pylist(), strict=True):
+                seen[label].update(features(set(words)))
+                if len(seen[0]) + len(seen[1]) > COUNTED:
+                    yield counted()
+                    seen = Counter(), Counter()
+        yield counted()
+
+    found = rows.select("words", "label").mapInArrow(count, "word binary, n long, ones long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")).where("n >= 4")
 
 
-def _common_words(rows: DataFrame, max_words: int = 20_000) -> dict[str, float]:
-    """Costs of the words in most of ``rows.words``, to tell words without blanks apart."""
-    words = rows.select(F.explode("words").alias("word")).where(~F.endswith("word", F.lit(b"*")))
-    common = words.groupBy("word").agg(F.count("*").alias("n")).where("n >= 4").orderBy(F.desc("n"), "word").limit(max_words).collect()
+def _common_words(counts: DataFrame, max_words: int = 20_000) -> dict[str, float]:
+    """Costs of the words in most of the counted rows, to tell words without blanks apart."""
+    words = counts.where(~F.endswith("word", F.lit(b"*")))
+    common = words.orderBy(F.desc("n"), "word").limit(max_words).collect()
     total = sum(r["n"] for r in common)
     return {bytes(r["word"]).decode(): math.log(total / r["n"]) for r in common}
 
 
-def _fit_words(sets: list[set[bytes]], labels: list[int], penalty: float = 0.5, steps: int = 500) -> tuple[dict[bytes, float], float]:
-    """Logistic regression that keeps only words worth their weight (an L1 penalty)."""
-    words = sorted(set().union(*sets))
-    at = {w: i for i, w in enumerate(words)}
-    x = np.zeros((len(sets), len(words) + 1), np.float32)
-    x[:, -1] = 1
-    for i, found in enumerate(sets):
-        x[i, [at[w] for w in found]] = 1
-    y = np.array(labels, np.float32)
-    theta = ahead = np.zeros(len(words) + 1, np.float32)
-    rate = 4 / max(float(np.linalg.norm(x.T @ (x @ np.ones(x.shape[1], np.float32)), np.inf)), 1)
-    for t in range(1, steps + 1):  # accelerated proximal steps
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        new = ahead - rate * (x.T @ (p - y))
-        new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - rate * penalty, 0)
-        ahead = new + (t - 1) / (t + 2) * (new - theta)
-        theta = new
-    return {w: float(theta[i]) for w, i in at.items() if theta[i]}, float(theta[-1])
+def _fit_words(rows: DataFrame, known: list[bytes], ones: int, total: int, penalty: float = 0.5) -> tuple[dict[bytes, float], float]:
+    """Logistic regression over all ``rows`` that keeps only words worth their weight (an L1 penalty)."""
+    if not known or ones in (0, total):  # nothing to tell apart
+        return {}, math.log((ones + 0.5) / (total - ones + 0.5))
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    at = {w: i for i, w in enumerate(known)}
+
+    @F.udf(VectorUDT())
+    def indicators(words):
+        found = sorted(at[w] for w in at.keys() & features(set(map(bytes, words))))
+        return SparseVector(len(at), found, [1.0] * len(found))
+
+    vectors = rows.select(indicators("words").alias("features"), F.col("label").cast("double").alias("label"))
+    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty / total, standardization=False).fit(vectors)
+    weights = fitted.coefficients.toArray()
+    return {w: float(weights[i]) for w, i in at.items() if weights[i]}, float(fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

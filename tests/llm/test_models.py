@@ -38,6 +38,14 @@ def test_held_out_toxicity(spark, data_root, odd_docs):
     assert toxicity.train_toxicity(odd_docs.limit(0), labels).score(b"") == 0.5
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up insult in 1 of 4,000 texts: a part of them would hardly hold it.
+    toxic = F.col("doc_id") % 4000 == 1
+    docs = spark.range(40_000).withColumnRenamed("id", "doc_id").select("doc_id", F.when(toxic, "you zorp").otherwise("good day").alias("text"))
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", toxic.cast("int").alias("toxic")))
+    assert model.score(b"you zorp") > 0.5 > model.score(b"good day")
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up text with disguised spellings.
     plain = spark.createDataFrame([("the clown was a loser and the moron was a clown " * 50,)], "text string")
