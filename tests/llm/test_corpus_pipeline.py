@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 
@@ -54,3 +55,12 @@ def test_every_stage_takes_effect_and_keeps_clean_rows(spark, folder):
 
 def test_empty_tables_pass_through(spark, folder):
     assert run(spark, f"{folder}/empty").collect() == []
+
+
+def test_toxic_texts_are_dropped_by_words_of_few_labelled_ones(spark, tmp_path):
+    # Made-up insult in 1 of 4,000 texts.
+    toxic = F.col("doc_id") % 4000 == 1
+    docs = spark.range(40_000).withColumnRenamed("id", "doc_id").select("doc_id", F.when(toxic, "you zorp").otherwise("good day").alias("text"))
+    docs.select("doc_id", toxic.cast("int").alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
+    stage = dict(STAGES)["toxicity"]
+    assert stage(spark, docs, str(tmp_path)).count() == 39_990
