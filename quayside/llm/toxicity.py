@@ -15,7 +15,7 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import cached_property, lru_cache
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrow_text import byte_chunks, byte_values
-from quayside.llm.labelled import in_held_out_fold, training_rows
+from quayside.llm.labelled import in_held_out_fold, likely_among, training_labels
 from quayside.session import materialize, run_dir
 
 # Letters that a character may stand for.
@@ -48,6 +48,7 @@ _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 32 for b in range(256))
 # Where a spelling may be disguised: a letter three times in a row, a digit after a
 # letter, or a digit or sign before one.
 _SUSPECT = re.compile(r"([^\W\d_])\1\1|[^\W\d_][0-9]|[0-9@$!+|*._(€£-][^\W\d_]")
+_BESIDE = re.compile(r"[0-9@$!+|*._(€£-](?:(?=[^\W\d_])|(?<=[^\W\d_][0-9]))")  # all but the first case
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-]{1,2}[^\W_])+(?![^\W_])")
 _APART = re.compile(r"[ .*_-]")
 _DRAWN_OUT = re.compile(r"([^\W\d_])\1{3,}")  # more than three of a letter say no more than three
@@ -123,6 +124,10 @@ class CharacterModel:
     def _read(self) -> Callable[[str], str | None]:
         return lru_cache(REMEMBERED)(self.common_word)
 
+    @cached_property
+    def _known(self) -> set[bytes]:
+        return {word.encode() for word in self.vocabulary}
+
     @cached_property
     def _beginnings(self) -> set[str]:
         return {word[:n] for word in self.vocabulary for n in range(len(word) + 1)}
@@ -134,8 +139,15 @@ class CharacterModel:
         common words. It settles what characters alone leave open: whether a letter was
         doubled on purpose, and what a sign at either end of a word means.
         """
-        paths, before = {"": 0.0}, ""
-        for c in spelling:
+        plain, before = 0, ""
+        for c in spelling:  # up to the first doubled letter or sign there is one reading
+            if c == before or not c.isalpha():
+                break
+            plain, before = plain + 1, c
+        if spelling[:plain] not in self._beginnings:
+            return None
+        paths = {spelling[:plain]: 0.0}
+        for c in spelling[plain:]:
             letters = LOOK_ALIKES.get(c, "") if not c.isalpha() else c
             found = {text: cost + DROPPED for text, cost in paths.items()} if c == before else {}
             for text, cost in paths.items():
@@ -175,10 +187,10 @@ class CharacterModel:
         low = text.decode().lower()
         words = set(low.encode().translate(_LETTERS).split())
         found, read = set(), 0
-        for match in _SUSPECT.finditer(low):
-            if match.start() >= read:
-                start, end = max(low.rfind(" ", read, match.start()) + 1, read), match.end()
-                blank = _BLANK.search(low, end)
+        for at in _suspects(low):
+            if at >= read:
+                start = max(low.rfind(" ", read, at) + 1, read)
+                blank = _BLANK.search(low, at)
                 read = end = blank.start() if blank else len(low)
                 for spelling in low[start:end].split():  # as one word, and as words joined by signs
                     found.update((spelling, *filter(_SUSPECT.search, _JOINT.split(spelling))))
@@ -197,18 +209,31 @@ class CharacterModel:
                 while end < len(low) and low[end].isalpha():
                     end += 1
                 unsure.update((low[start : match.end()], low[match.start() : end]))
-            unsure.update(w.decode() for w in words if _DOUBLED.search(w))
+            unsure.update(w.decode() for w in words - self._known if _DOUBLED.search(w))
             unsure.update(run.rstrip(SIGNS) for spelling in found for run in _RUN.findall(spelling))
             read = {self._read(spelling) for spelling in unsure if spelling not in self.vocabulary}
             words.update(w.encode() for w in read if w)
         return words
 
 
+def _suspects(text: str) -> list[int]:
+    """Places in a text, in order, with at least one in every word that ``_SUSPECT`` matches."""
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    same = code[1:] == code[:-1]
+    tripled = np.flatnonzero(same[1:] & same[:-1] & (code[2:] > 64)).tolist()  # no letter comes before 65
+    return sorted([at for at in tripled if _SUSPECT.match(text, at)] + [match.start() for match in _BESIDE.finditer(text)])
+
+
 def features(words: set[bytes]) -> set[bytes]:
     """Words and their beginnings (marked by a star), as insults are inflected."""
     return words | {w[:n] + b"*" for n in STEMS for w in words if len(w) > n}
 
 
+def starts(found: Iterable[bytes]) -> set[bytes]:
+    """The first bytes of features: only words that start alike can have them."""
+    return {w[: STEMS[0]] for w in found}
+
+
 def count_characters(docs: DataFrame) -> CharacterModel:
     """The character model of all texts: trigram counts are summed over every task."""
 
@@ -234,8 +259,13 @@ class ToxicityModel:
     weights: dict[bytes, float]
     bias: float
 
+    @cached_property
+    def _starts(self) -> set[bytes]:
+        return starts(self.weights)
+
     def score(self, text: bytes) -> float:
-        found = self.weights.keys() & features(self.characters.words(text))
+        alike = {w for w in self.characters.words(text) if w[: STEMS[0]] in self._starts}
+        found = self.weights.keys() & features(alike)
         return 1 / (1 + math.exp(-min(max(self.bias + sum(self.weights[w] for w in sorted(found)), -30), 30)))
 
 
@@ -244,17 +274,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_words: int = 2000) ->
 
     Weights are those of the ``max_words`` restored words and beginnings that differ most
     between the two classes of ``labels.toxic``. Restored words are saved once, as several
-    steps read them.
+    steps read them. Labels are joined to these words, which are shorter than the texts.
     """
     spark, characters = docs.sparkSession, count_characters(docs)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [sorted(characters.words(t)) for t in byte_values(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.binary())), batch.column("label").cast(pa.int32())], ["words", "label"])
+            words = [b" ".join(sorted(characters.words(t))) for t in byte_values(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.binary())], ["doc_id", "words"])
 
     path = os.path.join(run_dir(spark, "toxicity"), "words")
-    training_rows(docs, labels, "toxic").mapInArrow(restore, "words array<binary>, label int").write.parquet(path)
+    labelled = materialize(training_labels(labels, "toxic"))
+    texts = likely_among(docs.select("doc_id", "text"), labelled)
+    restored = texts.mapInArrow(restore, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, words binary")
+    restored.join(labelled, "doc_id").select("words", "label").write.parquet(path)
     rows = spark.read.parquet(path)
     ones, total = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     counts = materialize(count_features(rows))
@@ -278,8 +311,8 @@ def count_features(rows: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(every, pa.int64()), pa.array(ones, pa.int64())], ["word", "n", "ones"])
 
         for batch in batches:
-            for words, label in zip(batch.column("words").to_pylist(), batch.column("label").to_pylist(), strict=True):
-                seen[label].update(features(set(words)))
+            for words, label in zip(byte_values(batch.column("words")), batch.column("label").to_pylist(), strict=True):
+                seen[label].update(features(set(words.split())))
                 if len(seen[0]) + len(seen[1]) > COUNTED:
                     yield counted()
                     seen = Counter(), Counter()
@@ -302,19 +335,21 @@ def _fit_words(rows: DataFrame, known: list[bytes], ones: int, total: int, penal
     if not known or ones in (0, total):  # nothing to tell apart
         return {}, math.log((ones + 0.5) / (total - ones + 0.5))
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.linalg import SparseVector, VectorUDT
+    from pyspark.ml.feature import CountVectorizerModel
 
-    at = {w: i for i, w in enumerate(known)}
+    at, begun = {w: str(i) for i, w in enumerate(known)}, starts(known)
 
-    @F.udf(VectorUDT())
-    def indicators(words):
-        found = sorted(at[w] for w in at.keys() & features(set(map(bytes, words))))
-        return SparseVector(len(at), found, [1.0] * len(found))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = ({w for w in words.split() if w[: STEMS[0]] in begun} for words in byte_values(batch.column("words")))
+            found = [[at[w] for w in at.keys() & features(words)] for words in alike]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column("label").cast(pa.float64())], ["found", "label"])
 
-    vectors = rows.select(indicators("words").alias("features"), F.col("label").cast("double").alias("label"))
+    found = materialize(rows.select("words", "label").mapInArrow(find, "found array<string>, label double"))
+    vectors = CountVectorizerModel.from_vocabulary([*at.values()], "found", "features").transform(found)
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty / total, standardization=False).fit(vectors)
     weights = fitted.coefficients.toArray()
-    return {w: float(weights[i]) for w, i in at.items() if weights[i]}, float(fitted.intercept)
+    return {w: float(weights[i]) for i, w in enumerate(known) if weights[i]}, float(fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import jobs, neighbours, personal_data, toxicity
+from quayside.llm.labelled import likely_among
 from quayside.llm.quality import score_quality, train_quality
 from quayside.llm.sequence_tagger import Tagger
 from quayside.session import materialize
@@ -46,6 +47,15 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert model.score(b"you zorp") > 0.5 > model.score(b"good day")
 
 
+def test_rows_without_a_label_are_left_out_before_the_join(spark):
+    docs = spark.range(0, 60_000).selectExpr("id as doc_id", "if(id % 7 = 0, null, 'good day') as text")
+    for kind in ("long", "int", "string"):  # ids may be stored otherwise in the labels
+        labelled = docs.where("doc_id % 100 = 3").select(F.col("doc_id").cast(kind))
+        likely = likely_among(docs, labelled)
+        assert likely.join(labelled, "doc_id").count() == 600 and likely.count() < 600 + 0.1 * 60_000
+    assert likely_among(docs, labelled.limit(0)).count() == 0
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up text with disguised spellings.
     plain = spark.createDataFrame([("the clown was a loser and the moron was a clown " * 50,)], "text string")
@@ -59,6 +69,15 @@ def test_disguised_words_are_restored(spark):
     assert b"moron" in model.words(b"t h e c l o w n w a s " * 9 + b"a m o r o n")
 
 
+def test_every_suspect_word_is_looked_at():
+    pick = random.Random(7)  # made-up fragments of disguised words
+    for _ in range(20_000):
+        text = "".join(pick.choices(["a", "b", "aa", "é", "ß", "1", "٣", "_", "@", "$", ".", "-", "²", " ", " ", "\n"], k=pick.randint(0, 14)))
+        ends = [m.end() for m in re.finditer(r"\S+", text)]
+        wanted, found = ([sum(end <= at for end in ends) for at in places] for places in ((m.start() for m in toxicity._SUSPECT.finditer(text)), toxicity._suspects(text)))
+        assert set(wanted) == set(found) and found == sorted(found), repr(text)
+
+
 @pytest.fixture(scope="module")
 def toxicity_model(spark, data_root):
     docs, labels = (jobs.table(spark, os.path.join(data_root, "sf0.1"), name) for name in ("documents", "labels"))
