@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -142,3 +143,10 @@ def test_unresolved_alerts_equal_plain_search(spark, arrivals, tmp_path):
     assert len(got) == len(set(got)) and set(got) <= {i for i, _ in open_}
     assert {i for i, a in open_ if a + limit < newest - dt.timedelta(minutes=10)} <= set(got)
     assert closed
+
+
+def test_alerts_are_compared_within_spans_of_time_only(spark, tmp_path, capsys):
+    stream = spark.readStream.schema(SENSOR_MESSAGES).parquet(str(tmp_path))
+    unresolved_temperature_alerts(stream).explain()
+    keys = re.search(r"StreamingSymmetricHashJoin \[([^\]]*)\]", capsys.readouterr()[0])[1]
+    assert "device_id" in keys and "FLOOR" in keys
