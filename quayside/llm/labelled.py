@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,20 +32,13 @@ def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     It spares a join that follows from moving most other rows. Ids are marked in a bit
     map by their hash, so none is missed. The map takes 16 MB at most; with more than
-    some ten million ids it lets more of the others pass.
+    some ten million ids it lets more of the others pass. Spark tests the bits itself:
+    a Python function would keep a second worker beside that of the step which follows.
     """
     size = min(max(1 << (16 * ids.count()).bit_length(), MAP_BITS), MOST_BITS)
     slot = F.pmod(F.xxhash64(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), F.lit(size))
-    slots = ids.select(slot.alias("slot"))
-    maps = slots.groupBy(F.expr(f"slot div {MAP_BITS}").alias("at")).agg(F.bitmap_construct_agg(F.col("slot") % MAP_BITS).alias("bits"))
-    marked = np.zeros((size // MAP_BITS, MAP_BITS // 8), np.uint8)
-    for at, bits in maps.collect():
-        marked[at] = np.frombuffer(bits, np.uint8)
-    marked = marked.reshape(-1)
-
-    @F.arrow_udf("boolean")
-    def is_marked(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy(zero_copy_only=False)
-        return pa.array((marked[at >> 3] >> (at & 7) & 1).astype(bool))
-
-    return docs.where(is_marked(slot))
+    at = F.floor(slot / MAP_BITS)
+    maps = ids.groupBy(at.alias("_at")).agg(F.bitmap_construct_agg(slot % MAP_BITS).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(slot % MAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (slot % 8).cast("int")) == 1
+    return docs.join(F.broadcast(maps), at == F.col("_at")).where(marked).select(docs.columns)

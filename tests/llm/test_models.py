@@ -56,6 +56,14 @@ def test_rows_without_a_label_are_left_out_before_the_join(spark):
     assert likely_among(docs, labelled.limit(0)).count() == 0
 
 
+def test_rows_without_a_label_are_left_out_without_python(spark, capsys):
+    # A Python function here would keep one more worker in memory for every task.
+    docs = spark.range(100).selectExpr("id as doc_id", "'good day' as text")
+    likely_among(docs, docs.select("doc_id")).explain()
+    plan = capsys.readouterr()[0]
+    assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up text with disguised spellings.
     plain = spark.createDataFrame([("the clown was a loser and the moron was a clown " * 50,)], "text string")
