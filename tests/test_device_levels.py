@@ -5,9 +5,10 @@ import random
 import re
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
-from quayside.operators.device_levels import device_change_points, readings_beside_neighbour
+from quayside.operators.device_levels import _segmenter, device_change_points, readings_beside_neighbour
 from quayside.plans.device_rollup import add_arrivals, device_days, roll_up_all
 from quayside.schemas import SENSOR_MESSAGES
 from quayside.streaming.reports import unresolved_temperature_alerts
@@ -68,6 +69,25 @@ def test_level_shifts_cost_least_of_all_splits(spark):
         assert [r["shift"] for r in segments] == [s if s is None else pytest.approx(s) for s in shifts]
 
 
+def test_devices_of_a_batch_give_one_frame():
+    def series(*temps):
+        return [{"day": dt.date(2024, 12, 1 + i), "temp": t} for i, t in enumerate(temps)]
+
+    batch = pd.DataFrame({"device_id": ["moved", "still"], "series": [series(1.0, 1.0, 1.0, 9.0, 9.0, 9.0), series(5.0)]})
+    frames = list(_segmenter(2.0, 3)(iter([batch, batch.iloc[1:]])))
+    assert [list(f["device_id"]) for f in frames] == [["moved", "moved", "still"], ["still"]]
+    assert [list(f["days"]) for f in frames] == [[3, 3, 1], [1]]
+
+
+def test_level_shifts_of_odd_readings(spark):
+    rows = [("endless", START, float("inf"), 1.0), ("nan", START, float("nan"), 1.0), ("twice", START, 4.0, None), ("twice", START, 4.0, None), ("", START, 0.0, 1.0)]
+    readings = spark.createDataFrame(rows, READINGS)
+    got = {r["device_id"]: tuple(r)[1:] for r in device_change_points(readings).collect()}
+    day = START.date()
+    assert got == {"endless": (day, day, 1, float("inf"), None), "twice": (day, day, 1, 4.0, None), "": (day, day, 1, 0.0, None)}
+    assert device_change_points(readings.where("device_id = 'nan'")).collect() == []
+
+
 def test_neighbours_equal_plain_search(spark):
     pick = random.Random(2)
     names = ["device_0", "device_1", "device_2", "device_02", "device_10", "device_9", "Device_1", "device_"]
