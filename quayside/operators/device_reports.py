Move readings once when looking for stuck sensors (stuck_sensor_runs)

Symptom: Finding periods of unchanged readings shuffled more than twice the size of its input.
Evidence: Over 3,441,797 messages (0.08 GB) the query wrote 200 MB of shuffle. All readings went first to the task of their device and second, which combined only 3,322,206 rows into 3,322,023, and then again to the task of their device and day.
Fix: Readings go to the task of their device and day at once and are sorted there; those of one second are combined in that order, which the following windows reuse. Results are unchanged. Where devices send several readings a second, these are no longer combined before the shuffle.
Effect: at 1 GB of input CPU 556 -> 599 s, shuffle 1.98 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2587 -> 2319 s, shuffle 11.91 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 583 -> 573 s, shuffle 1.98 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -4,9 +4,9 @@ Inputs are readings (non-NULL ``device_id`` and ``timestamp``, repeats included)
 unless a function says otherwise. Time buckets are epoch-aligned in UTC whatever
 the session time zone. Aggregations rely on Spark's partial (map-side)
 aggregation, so a device sending a large share of all messages adds work to many
-tasks rather than one; ordered per-device scans first combine the readings of each
-device and second, then go through ``sequences``, which partitions them by device and
-day: at most 86,400 rows each.
+tasks rather than one; ordered per-device scans go through ``sequences``, which
+partitions by device and day, and combine the readings of each second before their
+windows: at most 86,400 rows each.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quayside.functions.payload import utc_date, utc_hour_start
-from quayside.operators.sequences import chunked, runs, trailing_window_mean, with_previous
+from quayside.operators.sequences import CHUNK, chunked, runs, trailing_window_mean, with_previous
 
 
 def reading_stats(prefix_t: str = "temp", prefix_h: str = "hum") -> list[Column]:
@@ -100,21 +100,16 @@ def stuck_sensor_runs(readings: DataFrame, min_duration_s: int = 3600) -> DataFr
 
     A timestamp is uniform when all its readings carry the same non-NULL pair; a
     run is a maximal stretch of neighbouring uniform timestamps with one pair.
+    Readings are gathered by device and day before those of one second are combined:
+    few share a second, so combining them first would only move nearly all of them twice.
     """
-    per_time = readings.groupBy("device_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("temperature").alias("_nt"),
-        F.count("humidity").alias("_nh"),
-        F.min("temperature").alias("_t0"),
-        F.max("temperature").alias("_t1"),
-        F.min("humidity").alias("_h0"),
-        F.max("humidity").alias("_h1"),
+    gathered = chunked(readings.select("device_id", "timestamp", "temperature", "humidity"), "device_id", "timestamp")
+    pair = F.when(F.col("temperature").isNotNull() & F.col("humidity").isNotNull(), F.struct("temperature", "humidity"))
+    per_time = gathered.groupBy("device_id", CHUNK, "timestamp").agg(
+        F.count(F.lit(1)).alias("n"), F.count(pair).alias("_pairs"), F.min(pair).alias("_least"), F.max(pair).alias("_most")
     )
-    uniform = (F.col("_nt") == F.col("n")) & (F.col("_nh") == F.col("n")) & (F.col("_t0") == F.col("_t1")) & (
-        F.col("_h0") == F.col("_h1")
-    )
-    pair = F.when(uniform, F.struct(F.col("_t0").alias("temperature"), F.col("_h0").alias("humidity")))
-    times = chunked(per_time.select("device_id", "timestamp", "n", pair.alias("pair")), "device_id", "timestamp")
+    uniform = (F.col("_pairs") == F.col("n")) & (F.col("_least") == F.col("_most"))
+    times = per_time.select("device_id", CHUNK, "timestamp", "n", F.when(uniform, F.col("_least")).alias("pair"))
 
     def long_enough(start: Column, end: Column, pair: Column) -> Column:
         return pair.isNotNull() & (F.unix_seconds(end) - F.unix_seconds(start) >= min_duration_s)

@@ -42,3 +42,8 @@ def test_fact_lines_read_each_table_once_per_branch(spark, small_dir):
 def test_runs_of_readings_are_found_without_a_join(spark, small_dir):
     for job in (sensor_jobs.device_sessions, sensor_jobs.stuck_sensor_runs):
         assert "Join" not in job(spark, small_dir)._jdf.queryExecution().toString()
+
+
+def test_stuck_runs_move_the_readings_once(spark, small_dir):
+    plan = _plan(sensor_jobs.stuck_sensor_runs(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2  # the readings, then the ends of each day's runs

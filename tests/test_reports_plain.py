@@ -145,3 +145,22 @@ def test_moving_averages(spark, sensor_values):
         "device_id", "unix_seconds(timestamp)", "temperature", "humidity", "round(temp_avg_window, 9)", "round(hum_avg_window, 9)"
     )
     assert _sorted(got.collect()) == _sorted(expected)
+
+
+def test_stuck_runs_of_odd_readings(spark):
+    start, nan = dt.datetime(2024, 12, 1, 22, 30, tzinfo=dt.timezone.utc), float("nan")
+    rows = []
+    for device, readings in {
+        "repeats": [(0, 20.0, 50.0), (0, 20.0, 50.0), (60, 20.0, 50.0), (120, 20.0, 50.0)],  # over midnight
+        "nan": [(0, nan, 50.0), (60, nan, 50.0)],
+        "differs": [(0, 20.0, 50.0), (30, 20.0, 50.0), (30, 20.0, 51.0), (60, 20.0, 50.0)],
+        "swapped": [(0, 20.0, 50.0), (60, 50.0, 20.0)],
+        "partly": [(0, 20.0, 50.0), (30, 20.0, 50.0), (30, None, 50.0), (60, 20.0, 50.0)],
+        "empty": [(0, None, None), (60, None, None)],
+        "short": [(0, 20.0, 50.0), (59, 20.0, 50.0)],
+        "once": [(0, 20.0, 50.0)],
+    }.items():
+        rows += [(device, start + dt.timedelta(minutes=m), t, h) for m, t, h in readings]
+    stuck = dev.stuck_sensor_runs(spark.createDataFrame(rows, "device_id string, timestamp timestamp, temperature double, humidity double"))
+    got = stuck.selectExpr("device_id", "unix_seconds(run_end) - unix_seconds(run_start)", "readings", "cast(temperature as string)", "humidity")
+    assert sorted(map(tuple, got.collect())) == [("nan", 3600, 2, "NaN", 50.0), ("repeats", 7200, 4, "20.0", 50.0)]
