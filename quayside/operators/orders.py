@@ -9,9 +9,10 @@ when there are none, and its label is ``High Value`` strictly above the threshol
 
 Because every header row pairs with every detail row of its order, an order's total
 equals (header rows of the order) x (sum over the order's detail rows). The totals
-are therefore computed from two partial aggregates - detail sums per ``orderid`` and
-header rows per order - instead of summing over expanded lines, so no group of lines
-is ever buffered in one task, however large one order is.
+are therefore computed from two parts - detail sums per ``orderid`` and header rows per
+order - instead of summing over expanded lines. Reports of whole orders aggregate the
+details; fact lines carry the sums beside each detail row, so the details are read and
+moved once. Either way an order's lines are never multiplied before they are summed.
 """
 
 from __future__ import annotations
@@ -59,34 +60,42 @@ def keyed_details(details: DataFrame) -> DataFrame:
     return details.where(F.col("orderid").isNotNull()).select("orderid", *DETAIL_COLUMNS)
 
 
-def detail_sums(details: DataFrame, *keys: str) -> DataFrame:
+def detail_sums(details: DataFrame, *keys: str, each_line: bool = False) -> DataFrame:
     """Per ``orderid`` (and ``keys``): summed amount, profit and quantity, and line count.
 
-    Sums are NULL when every input is NULL; ``lines`` counts the detail rows.
+    Sums are NULL when every input is NULL; ``lines`` counts the detail rows. With
+    ``each_line`` they stand beside every detail row, whose columns are named ``line_*``.
     """
-    return keyed_details(details).groupBy("orderid", *keys).agg(
-        F.sum("amount").alias("amount"),
-        F.sum("profit").alias("profit"),
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-
-
-def header_lines(headers: DataFrame, details: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    rows = keyed_details(details)
+    sums = {"amount": F.sum("amount"), "profit": F.sum("profit"), "units": F.sum("quantity"), "lines": F.count(F.lit(1))}
+    if each_line:
+        per_order = Window.partitionBy("orderid", *keys)
+        summed = rows.select("*", *[v.over(per_order).alias(f"order_{name}") for name, v in sums.items()])
+        line = [F.col(c).alias(f"line_{c}") for c in DETAIL_COLUMNS]
+        return summed.select("orderid", *keys, *[F.col(f"order_{name}").alias(name) for name in sums], *line)
+    return rows.groupBy("orderid", *keys).agg(*[v.alias(name) for name, v in sums.items()])
+
+
+def header_lines(
+    headers: DataFrame, details: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD, each_line: bool = False
+) -> DataFrame:
     """One row per usable header row, carrying the sums over its fact lines.
 
     ``amount``, ``profit`` and ``units`` sum the row's fact lines (NULL when all are
     NULL); ``lines`` counts them (1 for an order without details). ``total_revenue``,
     ``total_profit`` and ``customer_segment`` describe the whole order. Reports keyed
-    by header columns aggregate this instead of the expanded fact lines.
+    by header columns aggregate this instead of the expanded fact lines. With
+    ``each_line`` there is one row per fact line, its detail columns named ``line_*``.
     """
     h = valid_headers(headers)
-    sums = detail_sums(details)
-    rows = h.join(sums, "orderid", "left")
-    per_order = Window.partitionBy("orderid", "orderdate")
-    header_rows = F.count(F.lit(1)).over(per_order)
-    total_revenue = F.coalesce(F.col("amount"), F.lit(0)) * header_rows
-    total_profit = F.coalesce(F.col("profit"), F.lit(0)) * header_rows
+    sums = detail_sums(details, each_line=each_line)
+    header_rows = F.count(F.lit(1)).over(Window.partitionBy("orderid", "orderdate"))
+    if each_line:  # counted before the lines repeat them, and moved once for both the count and the join
+        rows = h.repartition("orderid").withColumn("header_rows", header_rows).join(sums, "orderid", "left")
+    else:
+        rows = h.join(sums, "orderid", "left").withColumn("header_rows", header_rows)
+    total_revenue = F.coalesce(F.col("amount"), F.lit(0)) * F.col("header_rows")
+    total_profit = F.coalesce(F.col("profit"), F.lit(0)) * F.col("header_rows")
     return rows.select(
         *HEADER_COLUMNS,
         "amount",
@@ -96,13 +105,14 @@ def header_lines(headers: DataFrame, details: DataFrame, threshold: float = HIGH
         total_revenue.alias("total_revenue"),
         total_profit.alias("total_profit"),
         value_segment(total_revenue, threshold).alias("customer_segment"),
+        *[c for c in rows.columns if c.startswith("line_")],
     )
 
 
 def fact_lines(headers: DataFrame, details: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """The fact table's rows for all usable headers, conformed to the fact schema."""
-    h = header_lines(headers, details, threshold).drop("amount", "profit", "units", "lines")
-    lines = h.join(keyed_details(details), "orderid", "left")
+    rows = header_lines(headers, details, threshold, each_line=True).drop("amount", "profit", "units", "lines")
+    lines = rows.withColumnsRenamed({f"line_{c}": c for c in DETAIL_COLUMNS})
     return conform(lines.withColumn("month", month_of("orderdate")).withColumn("year", year_of("orderdate")), ORDER_FACT)
 
 

@@ -39,6 +39,12 @@ def test_fact_lines_read_each_table_once_per_branch(spark, small_dir):
     assert plan.count("FileScan parquet") <= 3
 
 
+def test_fact_lines_read_the_details_once(spark, small_dir):
+    fact = orders.fact_lines(read_order_headers(spark, small_dir), read_order_details(spark, small_dir))
+    plan = _plan(fact)
+    assert plan.count("FileScan parquet") == 2 and plan.count("Join") == 1
+
+
 def test_runs_of_readings_are_found_without_a_join(spark, small_dir):
     for job in (sensor_jobs.device_sessions, sensor_jobs.stuck_sensor_runs):
         assert "Join" not in job(spark, small_dir)._jdf.queryExecution().toString()

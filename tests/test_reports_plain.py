@@ -93,6 +93,19 @@ def test_ties_among_top_customers_go_by_name(spark):
     assert [r[0] for r in sales.top_customers(header_lines(headers, details), 3).collect()] == ["Bo", "Zoe", "ann"]
 
 
+def test_fact_lines_of_odd_orders(spark):
+    headers = [("A", "2024-01-01"), ("A", "2024-01-01"), ("A", "2024-01-02"), ("B", "2024-01-01"), ("C", "2024-01-01"), ("", "2024-01-01"), (None, "2024-01-01"), ("D", "soon"), ("D", None)]
+    lines = [("A", 300, 1), ("A", 300, 1), ("A", None, None), ("C", None, None), ("", 1001, -5), (None, 9, 9), ("D", 9, 9), ("E", 9, 9)]
+    h = spark.createDataFrame([(*row, "n", None, "c") for row in headers], HEADERS)
+    d = spark.createDataFrame([(o, a and Decimal(a), p and Decimal(p), 1, "x", None) for o, a, p in lines], DETAILS)
+    fact = fact_lines(h, d).selectExpr("orderid", "day(orderdate)", "int(amount)", "quantity", "int(total_revenue)", "int(total_profit)", "customer_segment")
+    twice = [("A", 1, a, 1, 1200, 4, "High Value") for a in (300, 300, None)] * 2
+    once = [("A", 2, a, 1, 600, 2, "Low Value") for a in (300, 300, None)]
+    others = [("B", 1, None, None, 0, 0, "Low Value"), ("C", 1, None, 1, 0, 0, "Low Value"), ("", 1, 1001, 1, 1001, -5, "High Value")]
+    assert sorted(map(str, map(tuple, fact.collect()))) == sorted(map(str, twice + once + others))
+    assert fact_lines(h, d.limit(0)).count() == 6 and fact_lines(h.limit(0), d).count() == 0
+
+
 def test_exported_dates_are_iso_text(spark, tables, tmp_path):
     export_order_fact(fact_lines(*_frames(spark, tables)), str(tmp_path / "export"))
     got = read_exported_order_fact(spark, str(tmp_path / "export")).select("orderid", "orderdate", "customername", "quantity", "subcategory").collect()
